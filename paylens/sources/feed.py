@@ -64,17 +64,17 @@ def _parse(name: str, text: Column) -> tuple[Column, Column]:
     trimmed = F.trim(text)
     if name in ("buyer_id", "seller_id"):
         ok = trimmed.rlike(_ID)
-        value = F.try_cast(F.regexp_replace(trimmed, r"\.0$", ""), "bigint")
+        value = F.regexp_replace(trimmed, r"\.0$", "").try_cast("bigint")
         return value, ok & value.isNotNull()
     if name in ("anomaly", "is_outlier_iqr", "is_burst"):
         mapping = F.create_map(*[x for k, v in FLAG_VALUES.items() for x in (F.lit(k), F.lit(v))])
         value = F.element_at(mapping, trimmed).cast("int")
         return value, value.isNotNull()
     if name == "transaction_amount":
-        value = F.try_cast(trimmed, _TYPES[name])
+        value = trimmed.try_cast(_TYPES[name])
         return value, trimmed.rlike(_AMOUNT) & value.isNotNull()
     if name == "transaction_created_datetime":
-        value = F.try_cast(F.regexp_replace(trimmed, "T", " "), "timestamp_ntz")
+        value = F.regexp_replace(trimmed, "T", " ").try_cast("timestamp_ntz")
         return value, trimmed.rlike(_TIME) & value.isNotNull()
     return text, F.lit(True)
 
