@@ -30,13 +30,17 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# The reader cannot tell a quoted empty field ("") from a missing one, since both
+# parse as empty text; it reads the quoted one as this marker, mapped back to "".
+EMPTY_TEXT_MARK = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_TEXT_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
@@ -57,7 +61,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] | None
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a headed CSV folder as text, named by the header."""
+    """Every column of a headed CSV folder as text, named by the header (empty text as the marker)."""
     return spark.read.options(**READ_OPTIONS).csv(path)
 
 
@@ -73,10 +77,11 @@ def parse_integer(c: Column, data_type: T.DataType) -> Column:
 
 def cast_text(c: Column, data_type: T.DataType) -> Column:
     """Cast one text column to a declared type; malformed text raises under ANSI mode."""
+    if isinstance(data_type, T.StringType):
+        return F.when(c == EMPTY_TEXT_MARK, F.lit("")).otherwise(c)
+    c = F.when(c != EMPTY_TEXT_MARK, c)
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         return parse_integer(c, data_type)
-    if isinstance(data_type, T.StringType):
-        return c
     return c.cast(data_type)
 
 
