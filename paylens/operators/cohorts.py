@@ -289,3 +289,18 @@ def cohort_matrix_millions(matrix: DataFrame) -> DataFrame:
         "cohort_month",
         *[(F.col(c).cast("double") / 1_000_000).alias(c) for c in matrix.columns if c != "cohort_month"],
     )
+
+
+def monthly_flag_counts(tx: DataFrame) -> DataFrame:
+    """Per calendar month of dated payments: rows, and rows carrying each upstream risk label."""
+    return (
+        tx.where(F.col(TS).isNotNull())
+        .groupBy(dates.month_bucket(TS).alias("transaction_month"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count(F.when(F.col("anomaly") > 0, 1)).alias("anomaly_rows"),
+            F.count(F.when(F.col("is_outlier_iqr") == 1, 1)).alias("outlier_rows"),
+            F.count(F.when(F.col("is_burst") == 1, 1)).alias("burst_rows"),
+            F.count(F.when(is_flagged() == 1, 1)).alias("flagged_rows"),
+        )
+    )

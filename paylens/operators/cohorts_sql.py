@@ -162,3 +162,12 @@ COHORT_MATRIX_MILLIONS_SQL = f"""
 WITH x AS ({COHORT_MATRIX_SQL})
 SELECT cohort_month, {_MILLION_CELLS} FROM x
 """
+
+MONTHLY_FLAG_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', {TS}) AS DATE) AS transaction_month, count(*) AS payments,
+       count(*) FILTER (WHERE anomaly > 0) AS anomaly_rows,
+       count(*) FILTER (WHERE is_outlier_iqr = 1) AS outlier_rows,
+       count(*) FILTER (WHERE is_burst = 1) AS burst_rows,
+       count(*) FILTER (WHERE is_outlier_iqr = 1 OR anomaly = 1) AS flagged_rows
+FROM payments WHERE {TS} IS NOT NULL GROUP BY 1
+"""

@@ -147,3 +147,7 @@ def fraud_rate_matrix_percent(spark, data_dir):
 
 def promotion_fraud_series(spark, data_dir):
     return promotions.promotion_fraud_series(promotion_fraud(spark, data_dir))
+
+
+def monthly_flag_counts(spark, data_dir):
+    return cohorts.monthly_flag_counts(_tx(spark, data_dir))

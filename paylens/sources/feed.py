@@ -43,16 +43,21 @@ class ParsedFeed:
     quarantine: DataFrame
 
 
-def split_fields(line: Column) -> Column:
-    """CSV fields of a line: split on commas outside quotes, then strip quotes and undouble inner ones."""
-    parts = F.split(line, _FIELD_SEPARATOR, -1)
+def unquote(field: Column) -> Column:
+    """A CSV field's text: surrounding double quotes removed and doubled inner quotes undoubled."""
+    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
 
-    def unquote(f: Column) -> Column:
-        quoted = f.rlike('^".*"$')
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted & (F.length(f) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+def raw_fields(line: Column) -> Column:
+    """The fields of a CSV line, still quoted: split on commas that lie outside double quotes."""
+    return F.split(line, _FIELD_SEPARATOR, -1)
 
-    return F.transform(parts, unquote)
+
+def split_fields(line: Column) -> Column:
+    """The fields of a CSV line, unquoted."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def _missing(value: Column) -> Column:
@@ -84,14 +89,18 @@ def parse_feed(feed: DataFrame) -> ParsedFeed:
     headers = feed.where(F.col("line_number") == 1).select(
         "source_file", F.transform(split_fields(F.col("line")), lambda h: F.trim(h)).alias("_header")
     )
-    data = feed.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != ""))
-    joined = data.join(headers, "source_file", "left").withColumn("_fields", split_fields(F.col("line")))
+    # Split before the join: the checks above it then read the split fields as a
+    # column, instead of a pushed-down filter re-deriving them once per reference.
+    data = feed.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != "")).withColumn(
+        "_fields", raw_fields(F.col("line"))
+    )
+    joined = data.join(headers, "source_file", "left")
 
     typed: dict[str, Column] = {}
     failures: list[Column] = []
     for name in FEED_PAYMENT_COLUMNS:
         pos = F.array_position(F.col("_header"), F.lit(name))
-        text = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        text = unquote(F.try_element_at(F.col("_fields"), pos.cast("int")))
         present = ~_missing(text)
         value, ok = _parse(name, text)
         typed[name] = F.when(present, value).cast(_TYPES[name])

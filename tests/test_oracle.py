@@ -30,6 +30,7 @@ CASES = [
     (cp.cohort_retention, cohorts_sql.COHORT_RETENTION_SQL),
     (cp.cohort_matrix, cohorts_sql.COHORT_MATRIX_SQL),
     (cp.cohort_matrix_millions, cohorts_sql.COHORT_MATRIX_MILLIONS_SQL),
+    (cp.monthly_flag_counts, cohorts_sql.MONTHLY_FLAG_COUNTS_SQL),
     (cp.repeat_pairs, pairs_sql.REPEAT_PAIRS_SQL),
     (cp.pair_profile, pairs_sql.PAIR_PROFILE_SQL),
     (cp.pair_fraud_flags, pairs_sql.PAIR_FRAUD_FLAGS_SQL),
