@@ -142,15 +142,13 @@ def buyer_activity(tx: DataFrame) -> DataFrame:
     )
 
 
-def buyer_months(tx: DataFrame) -> DataFrame:
-    """One row per (buyer, active calendar month) of dated payments of known buyers.
+def buyer_month_totals(tx: DataFrame) -> DataFrame:
+    """One row per (buyer, active calendar month) of dated payments of known buyers:
+    the month's amount sum and count, id count, row count and earliest time.
 
-    Carries the month's amount sum and count, id count, row count and earliest
-    time, plus the buyer's cohort_month and the month offset from it. Payments
-    are combined map-side before the shuffle; the cohort window then runs over
-    at most one row per month of the data's span per buyer.
+    Payments are combined map-side before the shuffle.
     """
-    per_month = (
+    return (
         tx.where(F.col("buyer_id").isNotNull() & F.col(TS).isNotNull())
         .groupBy("buyer_id", dates.month_bucket(TS).alias("activity_month"))
         .agg(
@@ -161,6 +159,14 @@ def buyer_months(tx: DataFrame) -> DataFrame:
             F.min(TS).alias("month_first"),
         )
     )
+
+
+def with_cohort_offsets(per_month: DataFrame) -> DataFrame:
+    """Add each buyer's cohort_month, first time and the month offset to buyer-month rows.
+
+    The window runs over at most one row per month of the data's span per buyer,
+    however many payments the buyer makes.
+    """
     buyer = Window.partitionBy("buyer_id")
     return (
         per_month.withColumn("cohort_month", F.min("activity_month").over(buyer))
@@ -172,6 +178,11 @@ def buyer_months(tx: DataFrame) -> DataFrame:
     )
 
 
+def buyer_months(tx: DataFrame) -> DataFrame:
+    """Buyer-month totals with cohort month and month offset."""
+    return with_cohort_offsets(buyer_month_totals(tx))
+
+
 def _mean(total: str, count: str):
     return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count))
 
@@ -183,7 +194,12 @@ def cohort_metrics(tx: DataFrame) -> DataFrame:
     buyer-month row to a cell, so distinct buyers is a plain count and needs no
     distinct aggregation.
     """
-    cells = buyer_months(tx).groupBy("cohort_month", "months_since_first_transaction").agg(
+    return cohort_cells(buyer_months(tx))
+
+
+def cohort_cells(months: DataFrame) -> DataFrame:
+    """cohort_metrics from buyer-month rows that carry cohort offsets."""
+    cells = months.groupBy("cohort_month", "months_since_first_transaction").agg(
         F.coalesce(F.sum("amount_sum"), F.lit(0)).cast(MONEY_SUM).alias("total_transactions"),
         F.sum("amount_count").alias("_n"),
         F.count(F.lit(1)).alias("unique_buyers"),

@@ -1,0 +1,44 @@
+"""A keyed result table kept current by a streaming query.
+
+Spark's state store holds the running aggregate per key, exactly once across
+restarts through the query's checkpoint. Each micro-batch emits only the keys it
+changed (update mode); they are appended to this table under their batch id.
+Reading takes, per key, the row of the latest batch, which is the current
+value. A micro-batch replayed after a failure writes the same rows again under
+the same batch id, so replays never change what is read. Nothing is ever
+overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "batch_id"
+
+
+class KeyedChangeLog:
+    def __init__(self, path: str, key: Sequence[str], struct: T.StructType):
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.struct = struct
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch sink: append the batch's changed keys under its batch id."""
+        batch.write.mode("append").parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest row per key."""
+        try:
+            stored = T.StructType([*self.struct.fields, T.StructField(BATCH, T.LongType())])
+            log = spark.read.schema(stored).parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            return spark.createDataFrame([], self.struct)
+        values = [f.name for f in self.struct.fields if f.name not in self.key]
+        latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+        return latest.select(*self.key, *[F.col(f"_v.{v}").alias(v) for v in values])
