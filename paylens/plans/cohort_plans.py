@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.functions import flags
-from paylens.operators import cohorts, pairs, promotions
+from paylens.operators import cohorts, labels, pairs, promotions
 from paylens.sources.tables import read_payments
 
 
@@ -151,3 +151,11 @@ def promotion_fraud_series(spark, data_dir):
 
 def monthly_flag_counts(spark, data_dir):
     return cohorts.monthly_flag_counts(_tx(spark, data_dir))
+
+
+def iqr_outlier_labels(spark, data_dir):
+    return labels.iqr_outlier_labels(_tx(spark, data_dir))
+
+
+def burst_labels(spark, data_dir):
+    return labels.burst_labels(_tx(spark, data_dir))

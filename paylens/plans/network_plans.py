@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import graph, network
+from paylens.operators import classifier, graph, network
 from paylens.sources.tables import read_companies, read_payments
 
 
@@ -96,3 +96,7 @@ def full_network_top_central_users(spark, data_dir):
 
 def suspicious_network_components(spark, data_dir):
     return graph.suspicious_network_components(suspicious_relationships(spark, data_dir), _companies(spark, data_dir))
+
+
+def anomaly_classifier(spark, data_dir):
+    return classifier.anomaly_classifier(_tx(spark, data_dir), _companies(spark, data_dir))
