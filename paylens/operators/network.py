@@ -66,26 +66,37 @@ def suspicious_relationships(tx: DataFrame, companies: DataFrame) -> DataFrame:
     return suspicious(pair_relationships(tx, companies))
 
 
-def _connections(tx: DataFrame, role: str, partner: str) -> DataFrame:
-    return tx.groupBy(F.col(role).alias("user_id")).agg(
-        F.count_distinct(partner).alias("unique_partners"),
-        F.sum(is_flagged()).cast("bigint").alias("flagged_transactions"),
+def pair_flag_counts(tx: DataFrame) -> DataFrame:
+    """Per directed pair as stored (null is a value): flagged payments.
+
+    The keys of this table are the distinct pairs, so a role's distinct partners
+    are a plain count over it: both roles read one partially aggregated pair
+    table instead of each running a distinct aggregation over the payments.
+    """
+    return tx.groupBy(*PAIR).agg(F.sum(is_flagged()).cast("bigint").alias("flagged"))
+
+
+def _connections(pairs: DataFrame, role: str, partner: str) -> DataFrame:
+    return pairs.groupBy(F.col(role).alias("user_id")).agg(
+        F.count(partner).alias("unique_partners"),
+        F.sum("flagged").cast("bigint").alias("flagged_transactions"),
     )
 
 
 def buyer_connections(tx: DataFrame) -> DataFrame:
-    """Per buyer (null forming one row): distinct sellers and flagged payments."""
-    return _connections(tx, "buyer_id", "seller_id")
+    """Per buyer (null forming one row): distinct non-null sellers and flagged payments."""
+    return _connections(pair_flag_counts(tx), "buyer_id", "seller_id")
 
 
 def seller_connections(tx: DataFrame) -> DataFrame:
-    """Per seller (null forming one row): distinct buyers and flagged payments."""
-    return _connections(tx, "seller_id", "buyer_id")
+    """Per seller (null forming one row): distinct non-null buyers and flagged payments."""
+    return _connections(pair_flag_counts(tx), "seller_id", "buyer_id")
 
 
 def role_connections(tx: DataFrame) -> DataFrame:
     """Buyer rows followed by seller rows; identical rows from both roles both stay."""
-    return buyer_connections(tx).unionByName(seller_connections(tx))
+    pairs = pair_flag_counts(tx)
+    return _connections(pairs, "buyer_id", "seller_id").unionByName(_connections(pairs, "seller_id", "buyer_id"))
 
 
 def user_connections(tx: DataFrame) -> DataFrame:

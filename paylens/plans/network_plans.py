@@ -16,6 +16,21 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_companies(spark, data_dir)
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """Compute df once and read it back, so the several graph steps built on it do not
+    each re-aggregate the payments. Uses a reliable checkpoint in the session's
+    shared checkpoint folder."""
+    return df.checkpoint(eager=True)
+
+
+def _top(spark, data_dir):
+    return _once(top_relationships(spark, data_dir))
+
+
+def _all_suspicious(spark, data_dir):
+    return _once(suspicious_relationships(spark, data_dir))
+
+
 def with_blacklist_flag(spark, data_dir):
     return network.with_blacklist_flag(_tx(spark, data_dir), _companies(spark, data_dir))
 
@@ -69,15 +84,15 @@ def graph_nodes(spark, data_dir):
 
 
 def degree_centrality(spark, data_dir):
-    return graph.degree_centrality(graph_edges(spark, data_dir))
+    return graph.degree_centrality(graph.graph_edges(_top(spark, data_dir)))
 
 
 def top_central_users(spark, data_dir):
-    return graph.top_central_users(top_relationships(spark, data_dir))
+    return graph.top_central_users(_top(spark, data_dir))
 
 
 def node_styles(spark, data_dir):
-    top = top_relationships(spark, data_dir)
+    top = _top(spark, data_dir)
     return graph.node_styles(graph.graph_nodes(top), graph.degree_centrality(graph.graph_edges(top)))
 
 
@@ -86,16 +101,16 @@ def graph_nodes_direct_blacklist(spark, data_dir):
 
 
 def full_network_degree_centrality(spark, data_dir):
-    return graph.degree_centrality(graph.graph_edges(suspicious_relationships(spark, data_dir)))
+    return graph.degree_centrality(graph.graph_edges(_all_suspicious(spark, data_dir)))
 
 
 def full_network_top_central_users(spark, data_dir):
-    rel = suspicious_relationships(spark, data_dir)
+    rel = _all_suspicious(spark, data_dir)
     return graph.rank_central_users(rel, graph.degree_centrality(graph.graph_edges(rel)), 20)
 
 
 def suspicious_network_components(spark, data_dir):
-    return graph.suspicious_network_components(suspicious_relationships(spark, data_dir), _companies(spark, data_dir))
+    return graph.suspicious_network_components(_all_suspicious(spark, data_dir), _companies(spark, data_dir))
 
 
 def anomaly_classifier(spark, data_dir):
