@@ -28,7 +28,7 @@ FLAG_VALUES = {"0": 0, "1": 1, "2": 2, "0.0": 0, "1.0": 1, "2.0": 2, "True": 1,
 # A comma followed by an even number of double quotes up to the end of the line
 # lies outside any quoted field.
 _FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_ID = r"^[+-]?[0-9]+(\.0)?$"
+_ID = r"^([+-]?[0-9]+)(\.0)?$"
 _AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
@@ -68,9 +68,8 @@ def _parse(name: str, text: Column) -> tuple[Column, Column]:
     """(typed value, parse ok) for one payment column's field text."""
     trimmed = F.trim(text)
     if name in ("buyer_id", "seller_id"):
-        ok = trimmed.rlike(_ID)
-        value = F.regexp_replace(trimmed, r"\.0$", "").try_cast("bigint")
-        return value, ok & value.isNotNull()
+        value = F.regexp_extract(trimmed, _ID, 1).try_cast("bigint")
+        return value, value.isNotNull()
     if name in ("anomaly", "is_outlier_iqr", "is_burst"):
         mapping = F.create_map(*[x for k, v in FLAG_VALUES.items() for x in (F.lit(k), F.lit(v))])
         value = F.element_at(mapping, trimmed).cast("int")
@@ -84,8 +83,18 @@ def _parse(name: str, text: Column) -> tuple[Column, Column]:
     return text, F.lit(True)
 
 
-def parse_feed(feed: DataFrame) -> ParsedFeed:
-    """Parse (source_file, line_number, line) rows of export files."""
+def parse_feed(feed: DataFrame, min_partitions: int | None = None) -> ParsedFeed:
+    """Parse (source_file, line_number, line) rows of export files.
+
+    Parsing is CPU-bound per line, so input arriving in fewer partitions than
+    min_partitions (default: the session's parallelism), such as one large file
+    stored as one row group, is first spread round-robin; input already split
+    finer is parsed where it was read.
+    """
+    spark = feed.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < wanted:
+        feed = feed.repartition(wanted)
     headers = feed.where(F.col("line_number") == 1).select(
         "source_file", F.transform(split_fields(F.col("line")), lambda h: F.trim(h)).alias("_header")
     )
