@@ -19,11 +19,11 @@ def iqr_outlier_labels(tx: DataFrame, k: float = 1.5, accuracy: int = 10_000) ->
     1 when the amount lies below q1 - k*IQR or above q3 + k*IQR, else 0 (null amount: 0).
 
     Quartiles come from percentile_approx, a mergeable sketch with rank error about
-    1/accuracy, evaluated once as scalar subqueries.
+    1/accuracy, computed in one pass and evaluated once as a scalar subquery.
     """
     amounts = tx.select(F.col(AMOUNT).cast("double").alias("a"))
-    q1 = amounts.select(F.percentile_approx("a", 0.25, accuracy)).scalar()
-    q3 = amounts.select(F.percentile_approx("a", 0.75, accuracy)).scalar()
+    quartiles = amounts.select(F.percentile_approx("a", [0.25, 0.75], accuracy)).scalar()
+    q1, q3 = F.element_at(quartiles, 1), F.element_at(quartiles, 2)
     iqr = q3 - q1
     lower, upper = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
     a = F.col(AMOUNT).cast("double")
