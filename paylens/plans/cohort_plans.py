@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.functions import flags
-from paylens.operators import cohorts, labels, pairs, promotions
+from paylens.operators import activity, cohorts, labels, pairs, promotions
 from paylens.sources.tables import read_payments
 
 
@@ -159,3 +159,7 @@ def iqr_outlier_labels(spark, data_dir):
 
 def burst_labels(spark, data_dir):
     return labels.burst_labels(_tx(spark, data_dir))
+
+
+def payment_velocity(spark, data_dir):
+    return activity.payment_velocity(_tx(spark, data_dir))

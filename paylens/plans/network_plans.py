@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import classifier, graph, network
+from paylens.operators import activity, classifier, graph, network
 from paylens.sources.tables import read_companies, read_payments
 
 
@@ -115,3 +115,7 @@ def suspicious_network_components(spark, data_dir):
 
 def anomaly_classifier(spark, data_dir):
     return classifier.anomaly_classifier(_tx(spark, data_dir), _companies(spark, data_dir))
+
+
+def seller_concentration(spark, data_dir):
+    return activity.seller_concentration(_tx(spark, data_dir))

@@ -3,7 +3,7 @@
 
 import pytest
 
-from paylens.operators import cohorts_sql, network_sql, pairs_sql, promotions_sql
+from paylens.operators import activity_sql, cohorts_sql, network_sql, pairs_sql, promotions_sql
 from paylens.plans import cohort_plans as cp
 from paylens.plans import network_plans as np_
 from tests.compare import assert_same_rows, spark_rows
@@ -38,6 +38,8 @@ CASES = [
     (cp.clean_fraud_pairs, pairs_sql.CLEAN_FRAUD_PAIRS_SQL),
     (cp.fraud_summary, pairs_sql.FRAUD_SUMMARY_SQL),
     (cp.pair_longest_gap, pairs_sql.PAIR_LONGEST_GAP_SQL),
+    (cp.payment_velocity, activity_sql.PAYMENT_VELOCITY_SQL),
+    (np_.seller_concentration, activity_sql.SELLER_CONCENTRATION_SQL),
     (cp.promoted_transactions, promotions_sql.PROMOTED_TRANSACTIONS_SQL),
     (cp.cohort_promotion_fraud, promotions_sql.COHORT_PROMOTION_FRAUD_SQL),
     (cp.promotion_fraud, promotions_sql.PROMOTION_FRAUD_SQL),
