@@ -16,10 +16,15 @@ from paylens import schema
 from paylens.operators import cohorts, graph, network, pairs, promotions
 from paylens.plans.output import new_run_dir
 from paylens.sources.csv import read_csv_by_header, write_csv
-from paylens.sources.feed import parse_feed
+from paylens.sources.feed import ParsedFeed, check_feed
 from paylens.sources.tables import read_companies, read_payment_feed, read_payments
 
 
+# Values of the outcome partition column of an ingest run's lines folder.
+PAYMENT_ROWS = "payments"
+QUARANTINE = "quarantine"
+
+
 def _struct(df: DataFrame) -> T.StructType:
     return df.schema
 
@@ -142,8 +147,30 @@ def network_centrality_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def payment_feed_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the raw export lines; write typed payment rows and the quarantine with reasons."""
+    """Parse the raw export lines; write typed payment rows and the quarantine with reasons.
+
+    Every line is parsed once and written once, into lines/outcome=payments or
+    lines/outcome=quarantine; the raw line text is kept only for quarantined lines.
+    Returns the stored payment rows, read back with the quarantine pruned away.
+    """
     out = output_dir or new_run_dir(spark, "payment_feed_ingest")
-    parsed = parse_feed(read_payment_feed(spark, data_dir))
-    parsed.quarantine.write.parquet(f"{out}/quarantine")
-    return _stored(spark, parsed.rows, f"{out}/payments")
+    checked = check_feed(read_payment_feed(spark, data_dir))
+    bad = F.col("reason").isNotNull()
+    checked.select(
+        "source_file",
+        "line_number",
+        *schema.FEED_PAYMENT_COLUMNS,
+        F.when(bad, F.col("line")).alias("line"),
+        "reason",
+        F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(PAYMENT_ROWS)).alias("outcome"),
+    ).write.partitionBy("outcome").parquet(f"{out}/lines")
+    return stored_feed(spark, out).rows
+
+
+def stored_feed(spark: SparkSession, out: str) -> ParsedFeed:
+    """The typed rows and the quarantine an ingest run wrote under `out`."""
+    lines = spark.read.parquet(f"{out}/lines")
+    return ParsedFeed(
+        lines.where(F.col("outcome") == PAYMENT_ROWS).select("source_file", "line_number", *schema.FEED_PAYMENT_COLUMNS),
+        lines.where(F.col("outcome") == QUARANTINE).select("source_file", "line_number", "line", "reason"),
+    )

@@ -83,8 +83,9 @@ def _parse(name: str, text: Column) -> tuple[Column, Column]:
     return text, F.lit(True)
 
 
-def parse_feed(feed: DataFrame, min_partitions: int | None = None) -> ParsedFeed:
-    """Parse (source_file, line_number, line) rows of export files.
+def check_feed(feed: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Every non-blank data line of (source_file, line_number, line) export rows, with its
+    typed payment columns and a reason that is null exactly when the line parses.
 
     Parsing is CPU-bound per line, so input arriving in fewer partitions than
     min_partitions (default: the session's parallelism), such as one large file
@@ -122,9 +123,22 @@ def parse_feed(feed: DataFrame, min_partitions: int | None = None) -> ParsedFeed
         F.format_string("field count %d, header has %d", field_count, header_size),
     )
     reason = F.coalesce(count_reason, *failures)
-    checked = joined.select(
+    return joined.select(
         "source_file", "line_number", "line", reason.alias("reason"), *[v.alias(k) for k, v in typed.items()]
     )
+
+
+def split_checked(checked: DataFrame) -> ParsedFeed:
+    """Typed rows and quarantine of lines already checked by check_feed."""
     rows = checked.where(F.col("reason").isNull()).select("source_file", "line_number", *FEED_PAYMENT_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull()).select("source_file", "line_number", "line", "reason")
     return ParsedFeed(rows, quarantine)
+
+
+def parse_feed(feed: DataFrame, min_partitions: int | None = None) -> ParsedFeed:
+    """Parse (source_file, line_number, line) rows of export files into typed rows and quarantine.
+
+    Each of the two results re-runs the parse when computed; to write both, check the
+    lines once with check_feed and split what was stored (see the ingest job).
+    """
+    return split_checked(check_feed(feed, min_partitions))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paylens.sources.feed import parse_feed
+from paylens.sources.feed import check_feed, split_checked
 
 FEED = T.StructType(
     [
@@ -34,11 +34,12 @@ def ingest_landed_files(
     """Parse every file landed so far, then stop; progress lives in checkpoint_dir."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        parsed = parse_feed(batch)
+        # The batch is parsed once; both writes read the kept result.
+        checked = check_feed(batch).persist()
+        parsed = split_checked(checked)
         parsed.rows.write.mode("append").parquet(f"{rows_dir}/batch_id={batch_id}")
         parsed.quarantine.write.mode("append").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-        batch.unpersist()
+        checked.unpersist()
 
     query = (
         feed_stream(spark, landing_dir)

@@ -11,7 +11,8 @@ from paylens import schema
 from paylens.operators import cohorts, network
 from paylens.plans import cohort_plans, jobs, network_plans
 from paylens.sources.csv import read_csv_by_header, write_csv
-from paylens.sources.tables import read_payments
+from paylens.sources.feed import parse_feed
+from paylens.sources.tables import read_payment_feed, read_payments
 from tests.compare import assert_same_rows, spark_rows
 from tests.fixture import ARRIVED
 
@@ -105,6 +106,9 @@ def test_promotion_job_outputs(spark, sf001):
 def test_feed_job_writes_rows_and_quarantine(spark, sf001):
     out = _scratch(spark, "feed_job")
     rows = jobs.payment_feed_ingest_job(spark, sf001, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = jobs.stored_feed(spark, out).quarantine
     assert rows.count() > 0 and quarantine.count() > 0
     assert rows.join(quarantine, ["source_file", "line_number"]).count() == 0
+    parsed = parse_feed(read_payment_feed(spark, sf001))
+    assert_same_rows(spark_rows(rows), spark_rows(parsed.rows), "stored rows")
+    assert_same_rows(spark_rows(quarantine), spark_rows(parsed.quarantine), "stored quarantine")
