@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.flags import used_promotion
-from paylens.operators.network import mark_blacklisted
+from paylens.operators.network import with_blacklist_flag
 
 TS = "transaction_created_datetime"
 AMOUNT = "transaction_amount"
@@ -49,7 +49,7 @@ def payment_features(tx: DataFrame, companies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_buyer_n"), F.count_distinct("seller_id").alias("_buyer_sellers")
     )
     joined = (
-        mark_blacklisted(tx, companies, "_bad")
+        with_blacklist_flag(tx, companies, "_bad")
         .join(pair, ["buyer_id", "seller_id"], "left")
         .join(buyer, "buyer_id", "left")
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.operators.network import blacklisted_ids
+from paylens.operators.network import blacklist_for_join
 
 PAIR = ["buyer_id", "seller_id"]
 
@@ -138,7 +138,8 @@ def node_styles(nodes: DataFrame, centrality: DataFrame) -> DataFrame:
 
 def graph_nodes_direct_blacklist(nodes: DataFrame, companies: DataFrame) -> DataFrame:
     """Graph nodes with the pair-derived mark and the company's own blacklist status."""
-    own = blacklisted_ids(companies).select(F.col("company_id").alias("user_id"), F.lit(1).alias("_own"))
+    bad, _ = blacklist_for_join(companies)
+    own = bad.select(F.col("company_id").alias("user_id"), F.lit(1).alias("_own"))
     return nodes.join(own, "user_id", "left").select(
         "user_id",
         "is_blacklisted",
@@ -217,7 +218,8 @@ def suspicious_network_components(relationships: DataFrame, companies: DataFrame
     with each group's size and number of blacklisted members."""
     links = _null_free(relationships).select(F.col("buyer_id").alias("src"), F.col("seller_id").alias("dst"))
     labels = connected_components(links)
-    bad = blacklisted_ids(companies).select(F.col("company_id").alias("user_id"), F.lit(1).alias("_bad"))
+    bad, _ = blacklist_for_join(companies)
+    bad = bad.select(F.col("company_id").alias("user_id"), F.lit(1).alias("_bad"))
     marked = labels.join(bad, "user_id", "left")
     per_component = marked.groupBy("component_id").agg(
         F.count(F.lit(1)).alias("component_size"),

@@ -126,3 +126,31 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<buyer_id:bigint,transaction_amount:decimal(18,2),transaction_created_datetime:timestamp_ntz>" in scan
     assert "IsNotNull(buyer_id)" in scan
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_unbroadcast_blacklist_gives_the_same_marks(spark, data_root, tables):
+    """A blacklist over the broadcast bound takes the shuffled route; marks must not change."""
+    from paylens.operators import network_sql
+    from tests.conftest import duck_for
+
+    data_dir = f"{data_root}/{tables}"
+    payments, companies = read_payments(spark, data_dir), read_companies(spark, data_dir)
+    duck = duck_for(data_dir)
+    flagged = network.with_blacklist_flag(payments, companies, max_broadcast_ids=0)
+    assert_same_rows(spark_rows(flagged), duck.sql(network_sql.WITH_BLACKLIST_FLAG_SQL).fetchall(), "payments")
+    pairs = network.mark_blacklisted(
+        payments.groupBy("buyer_id", "seller_id").agg(F.count("dpt_id").alias("n")), companies, max_broadcast_ids=0
+    )
+    broadcast = network.mark_blacklisted(
+        payments.groupBy("buyer_id", "seller_id").agg(F.count("dpt_id").alias("n")), companies
+    )
+    assert_same_rows(spark_rows(pairs), spark_rows(broadcast), "pairs")
+
+
+def test_blacklist_is_broadcast_only_under_its_bound(spark, sf001, tx):
+    companies = read_companies(spark, sf001)
+    small = network.with_blacklist_flag(tx, companies)._jdf.queryExecution().executedPlan().toString()
+    large = network.with_blacklist_flag(tx, companies, max_broadcast_ids=0)
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
+    assert large.count() == tx.count()
