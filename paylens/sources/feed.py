@@ -5,7 +5,8 @@ header, naming the payment columns in any order, possibly with extra columns.
 Everything runs as built-in expressions: fields are split on commas outside
 double quotes, unquoted, bound to the header of their own file through an
 equi-join with the (one row per file) header table, then validated and cast
-column by column. A line is kept only when its field count matches its header
+column by column. A payment column that a file's header does not name is null
+in every row of that file. A line is kept only when its field count matches its header
 and every non-null field parses; all other non-blank data lines go to the
 quarantine with a reason.
 """
@@ -96,8 +97,16 @@ def check_feed(feed: DataFrame, min_partitions: int | None = None) -> DataFrame:
     wanted = min_partitions or spark.sparkContext.defaultParallelism
     if feed.rdd.getNumPartitions() < wanted:
         feed = feed.repartition(wanted)
-    headers = feed.where(F.col("line_number") == 1).select(
-        "source_file", F.transform(split_fields(F.col("line")), lambda h: F.trim(h)).alias("_header")
+    # One row per file: its header's size and where each payment column sits in it
+    # (0 when the header lacks the column), so no data line searches the header.
+    header_lines = feed.where(F.col("line_number") == 1).groupBy("source_file").agg(F.min("line").alias("_line"))
+    names = header_lines.select(
+        "source_file", F.transform(split_fields(F.col("_line")), lambda h: F.trim(h)).alias("_header")
+    )
+    headers = names.select(
+        "source_file",
+        F.size(F.col("_header")).alias("_header_size"),
+        *[F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_pos_{n}") for n in FEED_PAYMENT_COLUMNS],
     )
     # Split before the join: the checks above it then read the split fields as a
     # column, instead of a pushed-down filter re-deriving them once per reference.
@@ -109,16 +118,16 @@ def check_feed(feed: DataFrame, min_partitions: int | None = None) -> DataFrame:
     typed: dict[str, Column] = {}
     failures: list[Column] = []
     for name in FEED_PAYMENT_COLUMNS:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        text = unquote(F.try_element_at(F.col("_fields"), pos.cast("int")))
+        pos = F.col(f"_pos_{name}")
+        text = F.when(pos > 0, unquote(F.try_element_at(F.col("_fields"), pos)))
         present = ~_missing(text)
         value, ok = _parse(name, text)
         typed[name] = F.when(present, value).cast(_TYPES[name])
         failures.append(F.when(present & ~ok, F.lit(f"unparsable {name}")))
 
-    header_size = F.size(F.col("_header"))
+    header_size = F.col("_header_size")
     field_count = F.size(F.col("_fields"))
-    count_reason = F.when(F.col("_header").isNull(), F.lit("file has no header line")).when(
+    count_reason = F.when(header_size.isNull(), F.lit("file has no header line")).when(
         field_count != header_size,
         F.format_string("field count %d, header has %d", field_count, header_size),
     )

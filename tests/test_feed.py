@@ -107,3 +107,21 @@ def test_feed_edge_lines(spark):
     reasons = {r["line_number"]: r["reason"] for r in parsed.quarantine.collect()}
     assert set(reasons) == {3, 5, 6}
     assert "transaction_created_datetime" in reasons[3] and "anomaly" in reasons[5] and "field count" in reasons[6]
+
+
+def test_header_without_a_column_gives_nulls(spark):
+    # Made-up export files for the test: one header lacks the promotion column and
+    # lists the rest in its own order; a second file is data lines with no header.
+    lines = [
+        ("a.csv", 1, "is_burst,dpt_id,buyer_id,seller_id,transaction_amount,transaction_created_datetime,anomaly,is_outlier_iqr"),
+        ("a.csv", 2, "1,DPA1,1,2,10.00,2023-01-01 00:00:00,0,0"),
+        ("a.csv", 3, "0,DPA2,1,2,oops,2023-01-01 00:00:00,0,0"),
+        ("b.csv", 2, "DPB1,1,2,10.00,2023-01-01 00:00:00,,0,0,0"),
+    ]
+    feed = spark.createDataFrame(lines, "source_file string, line_number bigint, line string")
+    parsed = parse_feed(feed)
+    assert spark_rows(parsed.rows) == [
+        ("a.csv", 2, "DPA1", 1, 2, Decimal("10.00"), dt.datetime(2023, 1, 1), None, 0, 0, 1)
+    ]
+    reasons = {(r["source_file"], r["line_number"]): r["reason"] for r in parsed.quarantine.collect()}
+    assert reasons == {("a.csv", 3): "unparsable transaction_amount", ("b.csv", 2): "file has no header line"}
