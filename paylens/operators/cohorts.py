@@ -156,6 +156,7 @@ def buyer_month_totals(tx: DataFrame) -> DataFrame:
             F.count(AMOUNT).alias("amount_count"),
             F.count("dpt_id").alias("id_count"),
             F.count(F.lit(1)).alias("row_count"),
+            F.count(F.when(F.col("anomaly") > 0, 1)).alias("fraud_count"),
             F.min(TS).alias("month_first"),
         )
     )
@@ -284,6 +285,26 @@ def buyer_monthly_activity(tx: DataFrame) -> DataFrame:
     )
 
 
+def cohort_fraud_rates(tx: DataFrame) -> DataFrame:
+    """Per (cohort_month, months_since_first_transaction): payments, fraud payments
+    (anomaly > 0) and their ratio, over dated payments of known buyers.
+
+    Shows how fraud evolves over a cohort's lifetime; the rate divides by all
+    payments of the cell, as the promotion fraud rate does.
+    """
+    cells = buyer_months(tx).groupBy("cohort_month", "months_since_first_transaction").agg(
+        F.sum("row_count").cast("bigint").alias("payments"),
+        F.sum("fraud_count").cast("bigint").alias("fraud_payments"),
+    )
+    return cells.select(
+        "cohort_month",
+        "months_since_first_transaction",
+        "payments",
+        "fraud_payments",
+        (F.col("fraud_payments").cast("double") / F.col("payments")).alias("fraud_rate"),
+    )
+
+
 def cohort_matrix(metrics: DataFrame, offsets: Iterable[int] = MATRIX_OFFSETS) -> DataFrame:
     """Cohort spend as a matrix: one row per cohort, column mK for offset K.
 

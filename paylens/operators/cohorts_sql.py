@@ -147,6 +147,20 @@ SELECT c.cohort_month, c.months_since_first_transaction, s.cohort_size, c.active
 FROM cells c JOIN sizes s ON c.cohort_month = s.cohort_month
 """
 
+COHORT_FRAUD_RATES_SQL = f"""
+WITH f AS ({KNOWN_BUYER_FIRSTS}),
+r AS (
+  SELECT p.anomaly,
+         CAST(date_trunc('month', f.first_transaction_date) AS DATE) AS cohort_month,
+         CAST(12 * (year(p.{TS}) - year(f.first_transaction_date))
+              + month(p.{TS}) - month(f.first_transaction_date) AS INTEGER) AS months_since_first_transaction
+  FROM payments p JOIN f ON p.buyer_id = f.buyer_id WHERE p.{TS} IS NOT NULL)
+SELECT cohort_month, months_since_first_transaction, count(*) AS payments,
+       count(*) FILTER (WHERE anomaly > 0) AS fraud_payments,
+       CAST(count(*) FILTER (WHERE anomaly > 0) AS DOUBLE) / count(*) AS fraud_rate
+FROM r GROUP BY cohort_month, months_since_first_transaction
+"""
+
 _MATRIX_CELLS = ",\n".join(
     f"max(CASE WHEN months_since_first_transaction = {k} THEN total_transactions END) AS m{k}" for k in range(36)
 )

@@ -89,6 +89,10 @@ def cohort_retention(spark, data_dir):
     return cohorts.cohort_retention(_tx(spark, data_dir))
 
 
+def cohort_fraud_rates(spark, data_dir):
+    return cohorts.cohort_fraud_rates(_tx(spark, data_dir))
+
+
 def cohort_matrix(spark, data_dir):
     return cohorts.cohort_matrix(cohorts.cohort_metrics(_tx(spark, data_dir)))
 

@@ -28,6 +28,7 @@ CASES = [
     (cp.cohort_summary, cohorts_sql.COHORT_SUMMARY_SQL),
     (cp.cohort_true_summary, cohorts_sql.COHORT_TRUE_SUMMARY_SQL),
     (cp.cohort_retention, cohorts_sql.COHORT_RETENTION_SQL),
+    (cp.cohort_fraud_rates, cohorts_sql.COHORT_FRAUD_RATES_SQL),
     (cp.cohort_matrix, cohorts_sql.COHORT_MATRIX_SQL),
     (cp.cohort_matrix_millions, cohorts_sql.COHORT_MATRIX_MILLIONS_SQL),
     (cp.monthly_flag_counts, cohorts_sql.MONTHLY_FLAG_COUNTS_SQL),
