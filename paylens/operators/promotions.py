@@ -102,3 +102,36 @@ def promotion_fraud_series(promo: DataFrame) -> DataFrame:
         dates.month_label("cohort_month").alias("cohort_label"),
         (F.col("promo_fraud_rate") * 100).alias("promo_fraud_rate_percent"),
     )
+
+
+def promotion_usage(tx: DataFrame) -> DataFrame:
+    """Per promotion id: payments, distinct known buyers, fraud payments and fraud rate, and the
+    most payments one known buyer made with it, with that buyer's share of the payments.
+
+    A promotion used over and over by one buyer, or with a high fraud rate, is a
+    candidate for abuse. Payments are first combined per (promotion, buyer), so a
+    promotion carried by a third of all payments is spread over its buyers before
+    the per-promotion step, which is partially aggregated again. Payments of an
+    unknown buyer count in payments and fraud but belong to no buyer.
+    """
+    per_buyer = (
+        tx.where(F.col("dpt_promotion_id").isNotNull())
+        .groupBy("dpt_promotion_id", "buyer_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(is_fraud()).alias("_fraud"))
+    )
+    known = F.col("buyer_id").isNotNull()
+    per_promotion = per_buyer.groupBy("dpt_promotion_id").agg(
+        F.sum("_n").cast("bigint").alias("payments"),
+        F.count(F.when(known, 1)).alias("buyers"),
+        F.sum("_fraud").cast("bigint").alias("fraud_payments"),
+        F.max(F.when(known, F.col("_n"))).cast("bigint").alias("top_buyer_payments"),
+    )
+    return per_promotion.select(
+        "dpt_promotion_id",
+        "payments",
+        "buyers",
+        "fraud_payments",
+        (F.col("fraud_payments").cast("double") / F.col("payments")).alias("fraud_rate"),
+        "top_buyer_payments",
+        (F.col("top_buyer_payments").cast("double") / F.col("payments")).alias("top_buyer_share"),
+    )

@@ -42,3 +42,16 @@ PROMOTION_FRAUD_SERIES_SQL = f"""
 SELECT strftime(cohort_month, '%Y-%m') AS cohort_label, promo_fraud_rate * 100 AS promo_fraud_rate_percent
 FROM ({PROMOTION_FRAUD_SQL})
 """
+
+PROMOTION_USAGE_SQL = """
+WITH b AS (
+  SELECT dpt_promotion_id, buyer_id, count(*) AS n,
+         sum(CASE WHEN anomaly > 0 THEN 1 ELSE 0 END) AS fraud
+  FROM payments WHERE dpt_promotion_id IS NOT NULL GROUP BY dpt_promotion_id, buyer_id)
+SELECT dpt_promotion_id, CAST(sum(n) AS BIGINT) AS payments, count(buyer_id) AS buyers,
+       CAST(sum(fraud) AS BIGINT) AS fraud_payments,
+       CAST(sum(fraud) AS DOUBLE) / sum(n) AS fraud_rate,
+       CAST(max(CASE WHEN buyer_id IS NOT NULL THEN n END) AS BIGINT) AS top_buyer_payments,
+       CAST(max(CASE WHEN buyer_id IS NOT NULL THEN n END) AS DOUBLE) / sum(n) AS top_buyer_share
+FROM b GROUP BY dpt_promotion_id
+"""

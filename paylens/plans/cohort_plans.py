@@ -141,6 +141,10 @@ def promotion_fraud(spark, data_dir):
     return promotions.promotion_fraud(_tx(spark, data_dir))
 
 
+def promotion_usage(spark, data_dir):
+    return promotions.promotion_usage(_tx(spark, data_dir))
+
+
 def fraud_rate_matrix(spark, data_dir):
     return promotions.fraud_rate_matrix(cohort_promotion_fraud(spark, data_dir))
 
