@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.functions.flags import is_flagged
-from paylens.operators import cohorts, graph, network, promotions
+from paylens.operators import cohorts, graph, network, network_sql, promotions
 from paylens.plans import cohort_plans as cp
 from paylens.plans import network_plans as np_
 from paylens.sources.tables import read_companies, read_payments
 from tests.compare import assert_same_rows, spark_rows
+from tests.conftest import duck_for
 
 
 @pytest.fixture(scope="module")
@@ -131,9 +132,6 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_unbroadcast_blacklist_gives_the_same_marks(spark, data_root, tables):
     """A blacklist over the broadcast bound takes the shuffled route; marks must not change."""
-    from paylens.operators import network_sql
-    from tests.conftest import duck_for
-
     data_dir = f"{data_root}/{tables}"
     payments, companies = read_payments(spark, data_dir), read_companies(spark, data_dir)
     duck = duck_for(data_dir)
