@@ -7,6 +7,12 @@ Reading takes, per key, the row of the latest batch, which is the current
 value. A micro-batch replayed after a failure writes the same rows again under
 the same batch id, so replays never change what is read. Nothing is ever
 overwritten or deleted.
+
+compact() bounds the work of a read: it writes the current table, as of the
+latest batch written, as a snapshot in a new folder, then records a one-row
+marker for it. A read starts from the latest marked snapshot and reduces only
+the batches after it, which partition pruning on batch_id finds. A compaction
+that fails part-way leaves no marker row, so readers never use its snapshot.
 """
 
 from __future__ import annotations
@@ -18,6 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+SNAPSHOTS = "_snapshots"
+COMPACTED = "_compacted"
+UPTO = "upto_batch"
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
 
 
 class KeyedChangeLog:
@@ -30,15 +43,63 @@ class KeyedChangeLog:
         """foreachBatch sink: append the batch's changed keys under its batch id."""
         batch.write.mode("append").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row per key."""
+    def _read(self, spark: SparkSession, path: str, partition: str) -> DataFrame | None:
+        stored = T.StructType([*self.struct.fields, T.StructField(partition, T.LongType())])
         try:
-            stored = T.StructType([*self.struct.fields, T.StructField(BATCH, T.LongType())])
-            log = spark.read.schema(stored).parquet(self.path)
+            return spark.read.schema(stored).parquet(path)
         except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            if not _missing(err):
                 raise
-            return spark.createDataFrame([], self.struct)
+            return None
+
+    def compacted_upto(self, spark: SparkSession) -> int | None:
+        """The batch id that the latest complete snapshot covers, if any."""
+        marker = T.StructType([T.StructField("done", T.IntegerType()), T.StructField(UPTO, T.LongType())])
+        try:
+            markers = spark.read.schema(marker).parquet(f"{self.path}/{COMPACTED}")
+            return markers.agg(F.max(UPTO)).first()[0]
+        except Exception as err:
+            if not _missing(err):
+                raise
+            return None
+
+    def _rows(self, spark: SparkSession, until: int | None = None) -> DataFrame | None:
+        """Every stored row that can be the current one, tagged with its batch id: the
+        latest snapshot's rows (tagged with the batch it covers) and the later batches."""
+        log = self._read(spark, self.path, BATCH)
+        if log is not None and until is not None:
+            log = log.where(F.col(BATCH) <= until)
+        upto = self.compacted_upto(spark)
+        if upto is None:
+            return log
+        snapshot = self._read(spark, f"{self.path}/{SNAPSHOTS}", UPTO).where(F.col(UPTO) == upto)
+        snapshot = snapshot.select(*self.struct.names, F.col(UPTO).alias(BATCH))
+        if log is None:
+            return snapshot
+        return log.where(F.col(BATCH) > upto).unionByName(snapshot)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = [f.name for f in self.struct.fields if f.name not in self.key]
-        latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
         return latest.select(*self.key, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest row per key."""
+        rows = self._rows(spark)
+        if rows is None:
+            return spark.createDataFrame([], self.struct)
+        return self._latest(rows)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the table as of the latest batch written so far; returns the batch id
+        it covers (None when nothing was written). Batches appended meanwhile stay in the
+        log for later reads."""
+        log = self._read(spark, self.path, BATCH)
+        if log is None:
+            return None
+        upto = log.agg(F.max(BATCH)).first()[0]
+        if upto is None or upto == self.compacted_upto(spark):
+            return upto
+        self._latest(self._rows(spark, until=upto)).write.parquet(f"{self.path}/{SNAPSHOTS}/{UPTO}={upto}")
+        spark.range(1).select(F.lit(1).alias("done")).write.parquet(f"{self.path}/{COMPACTED}/{UPTO}={upto}")
+        return upto

@@ -48,3 +48,25 @@ def test_pair_streams(spark):
         spark_rows(streams.pair_relationships(current, users)), spark_rows(network.pair_relationships(batch, users))
     )
     assert_same_rows(spark_rows(streams.user_connections(current)), spark_rows(network.user_connections(batch)))
+
+
+def test_compaction_keeps_the_current_table(spark):
+    run = tempfile.mkdtemp(prefix="paylens-stream-")
+    landing, table, checkpoint = (os.path.join(run, x) for x in ("landing", "table", "checkpoint"))
+    chunks, everything = _arrivals()
+    covered = None
+    for chunk in chunks:
+        payments(spark, chunk).write.mode("append").parquet(landing)
+        log = streams.keep_current(spark, streams.PAIR_TIMES, landing, table, checkpoint)
+        before = spark_rows(log.current(spark))
+        covered = log.compact(spark)
+        assert log.compacted_upto(spark) == covered
+        assert_same_rows(spark_rows(log.current(spark)), before, "after compaction")
+    assert log.compact(spark) == covered
+    expected = pairs.pair_profile(payments(spark, everything))
+    assert_same_rows(spark_rows(streams.pair_profile(log.current(spark))), spark_rows(expected))
+
+    # A snapshot without its marker stands for a compaction that failed part-way: ignored.
+    log.current(spark).limit(1).write.parquet(os.path.join(table, "_snapshots", "upto_batch=99"))
+    assert log.compacted_upto(spark) == covered
+    assert_same_rows(spark_rows(streams.pair_profile(log.current(spark))), spark_rows(expected))
