@@ -5,6 +5,8 @@
 * seller_concentration gives each seller the share of its received money that
   comes from its single largest buyer; a seller fed mostly by one buyer is a
   typical shape of a collusive pair.
+* buyer_review_queue puts a model's payment scores and the spike days side by
+  side per buyer, to order buyers for manual review.
 
 Both reduce payments map-side to one row per (company, day) or (seller, buyer)
 before anything is keyed by the company alone, so a company holding a third of
@@ -96,3 +98,37 @@ def seller_concentration(tx: DataFrame) -> DataFrame:
             (-F.col("_best.m")).cast("double") / F.col("received_amount").cast("double"),
         ).alias("top_buyer_share"),
     )
+
+
+def buyer_review_queue(scored: DataFrame, velocity: DataFrame) -> DataFrame:
+    """Per known buyer: payments, mean and highest fraud_probability of its scored payments,
+    active days and spike days, to order buyers for manual review.
+
+    `scored` is payments with a fraud_probability column (a model's score);
+    `velocity` is payment_velocity's output. Both are reduced to one row per buyer
+    (partial aggregation first) before they are joined. The table carries no global
+    rank, which would take every buyer through one task; sort it where it is written,
+    by mean_fraud_probability and spike_days, descending.
+    """
+    scores = (
+        scored.where(F.col("buyer_id").isNotNull())
+        .groupBy("buyer_id")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.avg("fraud_probability").alias("mean_fraud_probability"),
+            F.max("fraud_probability").alias("max_fraud_probability"),
+        )
+    )
+    days = velocity.groupBy("buyer_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("is_spike").cast("bigint").alias("spike_days"),
+    )
+    joined = scores.join(days, "buyer_id", "left")
+    return joined.select(
+        "buyer_id",
+        "payments",
+        "mean_fraud_probability",
+        "max_fraud_probability",
+        F.coalesce(F.col("active_days"), F.lit(0)).cast("bigint").alias("active_days"),
+        F.coalesce(F.col("spike_days"), F.lit(0)).cast("bigint").alias("spike_days"),
+    )

@@ -119,3 +119,9 @@ def anomaly_classifier(spark, data_dir):
 
 def seller_concentration(spark, data_dir):
     return activity.seller_concentration(_tx(spark, data_dir))
+
+
+def buyer_review_queue(spark, data_dir):
+    tx = _tx(spark, data_dir)
+    scored = classifier.anomaly_classifier(tx, _companies(spark, data_dir))
+    return activity.buyer_review_queue(scored, activity.payment_velocity(tx))

@@ -1,4 +1,4 @@
-"""Buyer velocity and seller concentration against brute force on small built rows."""
+"""Buyer velocity, seller concentration and the review queue against brute force on small built rows."""
 
 import datetime as dt
 import random
@@ -91,3 +91,30 @@ def test_concentration_matches_brute_force(spark):
     # A tie in money goes to the smaller buyer id; a refund-only seller has no share.
     assert (got[30]["top_buyer_id"], got[30]["buyers"]) == (8, 3)
     assert got[40]["top_buyer_share"] is None
+
+
+def test_review_queue_matches_brute_force(spark):
+    df, rows = _made_up_payments(spark)
+    # Made-up model scores for the test: a fixed probability per payment id.
+    scores = {r[0]: (int(r[0][1:]) % 10) / 10 for r in rows}
+    scored = spark.createDataFrame(
+        [(r[0], r[1], scores[r[0]]) for r in rows], "dpt_id string, buyer_id bigint, fraud_probability double"
+    )
+    velocity = activity.payment_velocity(df)
+    got = {r["buyer_id"]: r for r in activity.buyer_review_queue(scored, velocity).collect()}
+    spikes = {}
+    for v in velocity.collect():
+        n, s = spikes.get(v["buyer_id"], (0, 0))
+        spikes[v["buyer_id"]] = (n + 1, s + v["is_spike"])
+    buyers = {r[1] for r in rows if r[1] is not None}
+    assert set(got) == buyers
+    for buyer in buyers:
+        mine = [scores[r[0]] for r in rows if r[1] == buyer]
+        r = got[buyer]
+        assert r["payments"] == len(mine)
+        assert abs(r["mean_fraud_probability"] - sum(mine) / len(mine)) < 1e-12
+        assert r["max_fraud_probability"] == max(mine)
+        assert (r["active_days"], r["spike_days"]) == spikes.get(buyer, (0, 0))
+    # The quiet buyer pays on days 0, 1, 40 and 41: days 1 and 41 each exceed three
+    # times a trailing mean of one payment in 30 days, so two of its four days spike.
+    assert (got[7]["active_days"], got[7]["spike_days"]) == (4, 2)
