@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.fm_index import FMIndex
+from paylens.llm.storage import stored
 
 #: Words are made of ASCII letters and digits and all characters beyond ASCII; A-Z count as a-z.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -174,3 +175,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, **col
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
+    """`docs` without the texts that hold a benchmark passage; all columns stay as they are."""
+    found = benchmark_hits(docs.select(F.xxhash64(text).alias("content"), text), benchmark, window, "content", text)
+    hit = stored(found.where(F.size("spans") > 0).select(F.col("doc_id").alias("content")).distinct(), "contaminated-texts")
+    return docs.join(hit, F.xxhash64(docs[text]) == hit["content"], "left_anti")

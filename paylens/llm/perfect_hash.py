@@ -12,20 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from paylens.llm.hashing import mix
+
 #: Bits of each array for every key that enters it.
 BITS_PER_KEY = 1.5
 
 FINGERPRINT_SEED = 0xF1
 
 
-def mix(keys: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit hash of each key (the finaliser of SplitMix64)."""
-    x = keys.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 @dataclass
 class PerfectHash:
     sizes: list[int]  #: Bits of each array, all multiples of 64.

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import decontamination, exact_dedup, repeated_passages, simhash, token_lengths, token_store, trie_bpe
+from paylens.llm import decontamination, exact_dedup, language_crf, neural_lm, repeated_passages, simhash, token_lengths, token_store, trie_bpe, warc
+from paylens.llm.splits import held_out
 from paylens.llm.storage import read_table
 from paylens.llm.text_pieces import read_tokenizer
 from paylens.plans.output import new_run_dir
@@ -57,3 +58,25 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document after its words in 20-word windows that occurred earlier are removed, as counts and a digest."""
     kept = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"), size=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document by a model that never saw the held-out fifth of them."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_crf.predict(docs, language_crf.train_on(docs))
+    return found.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of each document under a neural language model and a unigram baseline."""
+    docs = read_table(spark, data_dir, "documents")
+    held = held_out(F.col("doc_id"), 7, 2)
+    scores = neural_lm.score(docs, neural_lm.train(docs.where(~held)))
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages as WARC archives and report each page's record as read back from them."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.page_records(warc.read_archives(spark, folder))

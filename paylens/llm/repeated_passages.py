@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.perfect_hash import mix
+from paylens.llm.hashing import span_hashes
 
 #: Words of the groups whose hashes compete to be a window's minimiser.
 GROUP_WORDS = 6
@@ -30,23 +29,10 @@ CROWDED = 5_000
 #: Bytes of text worked on together.
 SHARD_BYTES = 4 << 20
 
-HASH_BASE = 0x9E3779B97F4A7C15
-
 SETTLED = "minimiser long, salt long, document long, content long, start int, windows int, packed binary"
 REMOVED = "document long, content long, start int, windows int"
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    out = []
-    for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)):
-        factors = np.full(size, base, np.uint64)
-        factors[0] = 1
-        out.append(np.cumprod(factors))
-    return out[0], out[1]
-
-
 def word_bounds(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a text joined by single spaces start and end."""
     if not joined:
@@ -70,10 +56,7 @@ def window_runs(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray,
     counts = np.array([t.count(b" ") + 1 for t in texts], np.int64)  # an empty text takes one place too
     if len(starts) < size:
         return tuple(np.empty(0, np.int64) for _ in range(4))
-    power, inverse = _powers(1 << max(len(joined), SHARD_BYTES).bit_length())
-    sums = np.append(np.uint64(0), np.cumsum(np.frombuffer(joined, np.uint8) * power[: len(joined)]))
-    first = starts[: len(starts) - group + 1]
-    hashes = mix((sums[ends[group - 1 :]] - sums[first]) * inverse[first], 0)
+    hashes = span_hashes(joined, starts[: len(starts) - group + 1], ends[group - 1 :])
     best = np.arange(len(hashes))  # the leftmost smallest hash among the groups from here on
     span, wanted = 1, size - group + 1
     while span < wanted:

@@ -191,7 +191,10 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """`docs` with one document of each near-duplicate group, the one with the smallest id; columns stay as they are."""
+    """`docs` with one document of each near-duplicate group, the one with the smallest id.
+
+    All columns stay as they are. Rows that share an id stay or go together.
+    """
     found = near_duplicates(docs, shingle_words, radius, key, text)
     dropped = stored(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "dropped-near-copies")
     return docs.join(dropped, docs[key].eqNullSafe(dropped["doc_id"]), "left_anti")
