@@ -9,11 +9,12 @@ hold a repeated window, so its text never travels.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from paylens.llm.hashing import span_hashes
 GROUP_WORDS = 6
 
 #: Windows under a minimiser with more runs than this are dealt out one by one, by their own hash.
-CROWDED = 5_000
+CROWDED = 20_000
 
 #: Bytes of text worked on together.
 SHARD_BYTES = 4 << 20
@@ -86,27 +87,44 @@ def joined_shards(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
             first, shard, size = i, [], 0
 
 
-def mark_later(rows: Iterable[tuple], size: int) -> Iterator[tuple[tuple, list[bytes], np.ndarray]]:
-    """Tell which windows also start earlier in their bucket.
-
-    `rows` are (minimiser, salt, document, content, start, packed words), sorted by all but
-    content. Yields each row with its windows and a mark for each that an equal one precedes.
-    """
-    bucket, first = None, {}
-    for row in rows:
-        minimiser, salt, document, _, start, packed = row
-        if (minimiser, salt) != bucket:
-            bucket, first = (minimiser, salt), {}
-        starts, ends = word_bounds(packed)
-        windows = [packed[a:b] for a, b in zip(starts.tolist(), ends[size - 1 :].tolist())]
-        places = ((document, start + i) for i in range(len(windows)))
-        yield row, windows, np.array([first.setdefault(w, p) < p for w, p in zip(windows, places)])
-
-
-def stretches(marks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """[start, stop) of the runs of true marks."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]])))
-    return zip(edges[::2].tolist(), edges[1::2].tolist())
+@dataclass
+class Runs:
+    """Runs of windows whose words all stand in one text of words joined by single spaces."""
+
+    joined: bytes
+    first_word: np.ndarray  #: Number of each run's first word in `joined`.
+    windows: np.ndarray
+    document: np.ndarray
+    start: np.ndarray  #: Number of each run's first word in its document.
+
+    def stretches(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Cut the runs where windows that also start earlier among these runs meet windows that don't.
+
+        Returns (run, first window in it, windows, whether they start earlier too) per stretch.
+        Equal windows are found by hash and then compared word by word; should two
+        different windows ever share a hash, they count as not repeated here.
+        """
+        starts, ends = word_bounds(self.joined)
+        run = np.repeat(np.arange(len(self.windows)), self.windows)
+        inside = np.arange(len(run)) - np.repeat(np.cumsum(self.windows) - self.windows, self.windows)
+        word, place = self.first_word[run] + inside, self.start[run] + inside
+        hashes = span_hashes(self.joined, starts[word], ends[word + size - 1])
+        order = np.lexsort((place, self.document[run], hashes))
+        new = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
+        first = np.empty_like(order)
+        first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        later = (self.document[run] != self.document[run[first]]) | (place != place[first])
+        # Stretches that repeat one earlier stretch word for word are compared as a whole.
+        shift = np.where(later, word[first] - word, 0)
+        cuts = (np.diff(run) != 0) | (np.diff(later) != 0) | (np.diff(shift) != 0)
+        begin = np.flatnonzero(np.append(True, cuts)[: len(run)])
+        count = np.diff(np.append(begin, len(run)))
+        there = word[first[begin]]
+        spans = zip(*(x.tolist() for x in (
+            starts[word[begin]], ends[word[begin] + count + size - 2], starts[there], ends[there + np.where(later[begin], count, 1) + size - 2]
+        )))
+        same = np.array([self.joined[a:b] == self.joined[c:d] for a, b, c, d in spans], bool)
+        return run[begin], inside[begin], count, later[begin] & same
 
 
 def _record_batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
@@ -116,27 +134,6 @@ def _record_batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(v, types[t]) for v, (_, t) in zip(values, fields)], names=[n for n, _ in fields])
 
 
-def _settle_shard(runs: list[tuple], crowded: set[int], size: int) -> list[tuple]:
-    """Settle repeats among the runs of one shard of documents, so that copies are merged before they travel.
-
-    Windows that an equal one precedes come back as removed, without text; the others as
-    packed runs for their bucket, or one by one where the bucket is crowded.
-    """
-    out = []
-    for (minimiser, _, document, content, start, packed), windows, later in mark_later(sorted(runs), size):
-        for a, b in stretches(later):
-            out.append((minimiser, start + a + content, document, content, start + a, b - a, None))
-        starts, ends = word_bounds(packed)
-        for a, b in stretches(~later):
-            if minimiser in crowded:
-                for i in range(a, b):
-                    salt = xxhash.xxh64_intdigest(windows[i]) >> 1
-                    out.append((minimiser, salt, document, content, start + i, 1, windows[i]))
-            else:
-                out.append((minimiser, 0, document, content, start + a, b - a, packed[starts[a] : ends[b + size - 2]]))
-    return out
-
-
 def without_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of `docs`: (doc_id, n_words, n_removed, kept_text).
 
@@ -162,37 +159,61 @@ def without_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text:
                 yield pa.record_batch([*ids, *values], names=[*row, "start", "windows", "minimiser"])
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Settle repeats within each shard of documents, so that copies are merged before they travel.
+
+        Windows that are settled come back without text; the others as packed runs for their
+        bucket, or one by one where the bucket is crowded.
+        """
         for batch in batches:
-            documents, contents = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            documents, contents = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for at, texts in joined_shards(batch.column(2)):
-                packed, crowded = [], set()
-                for i, joined in enumerate(texts, at):
-                    starts, ends = word_bounds(joined)
-                    for run in batch.column(3)[i].as_py():
-                        start, minimiser = run["start"], run["minimiser"]
-                        words = joined[starts[start] : ends[start + run["windows"] + size - 2]]
-                        packed.append((minimiser, 0, documents[i], contents[i], start, words))
-                        if run["crowded"]:
-                            crowded.add(minimiser)
-                yield _record_batch(_settle_shard(packed, crowded, size), SETTLED)
+                shared = batch.column(3).slice(at, len(texts))
+                text = np.repeat(np.arange(len(texts)), pc.list_value_length(shared).to_numpy(zero_copy_only=False))
+                start, windows, minimiser, crowded = (c.to_numpy(zero_copy_only=False) for c in shared.flatten().flatten())
+                words = np.array([t.count(b" ") + 1 for t in texts], np.int64)
+                first_word = (np.cumsum(words) - words)[text] + start
+                document, content = documents[at + text], contents[at + text]
+                runs = Runs(b" ".join(texts), first_word, windows, document, start)
+                begins, ends = word_bounds(runs.joined)
+                out = []
+                columns = (*runs.stretches(size),)
+                for run, inside, count, later in zip(*(c.tolist() for c in columns)):
+                    row = int(document[run]), int(content[run]), int(start[run]) + inside
+                    if later:
+                        out.append((int(minimiser[run]), row[1] + row[2] & 0xFFFF, *row, count, None))
+                        continue
+                    word = int(first_word[run]) + inside
+                    for i, n in ((i, 1) for i in range(count)) if crowded[run] else ((0, count),):
+                        packed = runs.joined[begins[word + i] : ends[word + i + n + size - 2]]
+                        salt = xxhash.xxh64_intdigest(packed) >> 1 if crowded[run] else 0
+                        out.append((int(minimiser[run]), salt, row[0], row[1], row[2] + i, n, packed))
+                yield _record_batch(out, SETTLED)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        removed: list[tuple] = []
-
-        def packed_rows() -> Iterator[tuple]:
-            for batch in batches:
-                for *place, start, windows, words in zip(*(c.to_pylist() for c in batch.columns)):
-                    if words is None:
-                        removed.append((*place[2:], start, windows))
-                    else:
-                        yield *place, start, words
-
-        for (_, _, document, content, start, _), _, later in mark_later(packed_rows(), size):
-            removed += [(document, content, start + a, b - a) for a, b in stretches(later)]
-            if len(removed) > 10_000:
-                yield _record_batch(removed, REMOVED)
-                removed.clear()
-        yield _record_batch(removed, REMOVED)
+        """Find the repeats in each bucket; several whole buckets are compared together."""
+
+        def removed(rows: list[tuple]) -> pa.RecordBatch:
+            out = [row[2:6] for row in rows if row[6] is None]
+            packed = [row for row in rows if row[6] is not None]
+            if packed:
+                words = np.array([row[6].count(b" ") + 1 for row in packed])
+                document, start, windows = (np.array([row[i] for row in packed], np.int64) for i in (2, 4, 5))
+                runs = Runs(b" ".join(row[6] for row in packed), np.cumsum(words) - words, windows, document, start)
+                for run, inside, count, later in zip(*(c.tolist() for c in runs.stretches(size))):
+                    if later:
+                        out.append((*packed[run][2:4], packed[run][4] + inside, count))
+            return _record_batch(out, REMOVED)
+
+        rows: list[tuple] = []
+        held = 0
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held >= SHARD_BYTES and row[:2] != rows[-1][:2]:
+                    yield removed(rows)
+                    rows, held = [], 0
+                rows.append(row)
+                held += len(row[6] or b"")
+        yield removed(rows)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +237,7 @@ def without_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text:
     settled = rows.join(wanted, row, "left").where("shared_runs is not null")
     settled = settled.select(*row, "text", "shared_runs", "doc_id").mapInArrow(settle, SETTLED)
     bucket = ["minimiser", "salt"]
-    ordered = settled.repartition(*bucket).sortWithinPartitions(*bucket, "document", "start")
+    ordered = settled.repartition(*bucket).sortWithinPartitions(*bucket)
     removed = ordered.mapInArrow(compare, REMOVED)
     spans = removed.groupBy(*row).agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     return rows.join(spans, row, "left").select("doc_id", "text", "spans").mapInArrow(
