@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ SPACE_INSIDE_RUN = re.compile(r"\s \s")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 #: Pieces kept per worker. A full cache stays as it is: the common pieces come early.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 900_000
 
 #: New pieces given to the tokenizer at a time, and characters of text whose pieces are held at a time.
 PIECES_PER_CALL = 200
@@ -89,19 +90,31 @@ class PieceEncoder:
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         known = self.after_space
-        cut = [None if SPACE_INSIDE_RUN.search(t) or SEPARATORS.search(t) else t.split(" ") for t in texts]
-        new = {p for pieces in cut if pieces for p in pieces[1:] if p not in known}
+        cut: list[tuple[list[str], list[bytes | None], list[int]] | None] = []
+        new: set[str] = set()
+        for text in texts:
+            if SPACE_INSIDE_RUN.search(text) or SEPARATORS.search(text):
+                cut.append(None)
+                continue
+            pieces = text.split(" ")
+            packed = [self.encode_whole(pieces[0]), *map(known.get, islice(pieces, 1, None))]
+            gaps, at = [], -1
+            for _ in range(packed.count(None)):
+                at = packed.index(None, at + 1)
+                gaps.append(at)
+            new.update([pieces[i] for i in gaps])
+            cut.append((pieces, packed, gaps))
         found = self.encode_pieces(list(new)) if new else {}
         if len(known) + len(found) <= CACHE_PIECES:
             known.update(found)
-            found = {}
-        for text, pieces in zip(texts, cut, strict=True):
-            if pieces is None:
+        for text, parts in zip(texts, cut, strict=True):
+            if parts is None:
                 yield self.encode_whole(text)
-            elif found:
-                yield b"".join([self.encode_whole(pieces[0]), *[known.get(p) or found[p] for p in pieces[1:]]])
-            else:
-                yield b"".join([self.encode_whole(pieces[0]), *map(known.__getitem__, pieces[1:])])
+                continue
+            pieces, packed, gaps = parts
+            for i in gaps:
+                packed[i] = found[pieces[i]]
+            yield b"".join(packed)
 
 
 @lru_cache(maxsize=1)
