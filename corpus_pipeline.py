@@ -15,7 +15,7 @@ from paylens.llm.storage import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in which no language has half of the words."""
+    """Drop the documents that have no language because they have no letters."""
     return language_crf.drop_undetermined(docs)
 
 

@@ -206,7 +206,7 @@ def _chain_gradient(scores: np.ndarray, transitions: np.ndarray, truth: np.ndarr
 
 def training_rows(docs: DataFrame, may_learn: Column, key: str, text: str, language: str) -> list[tuple[str, bytes]]:
     """A bounded pseudo-random sample of the labelled rows: (language, some of its words)."""
-    labelled = docs.where(may_learn & F.col(language).isNotNull() & F.col(text).isNotNull())
+    labelled = docs.where(may_learn & F.col(language).isNotNull() & F.col(text).isNotNull()).select(key, text, language)
     chosen = labelled.select(F.col(key).alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(TRAINING_ROWS)
     words = F.split(F.col(text).cast("string"), " ")
     first = F.pmod(F.xxhash64(F.col(text)), F.greatest(F.size(words) - TRAINING_WORDS, F.lit(0)) + 1) + 1
@@ -265,12 +265,11 @@ def train_on(docs: DataFrame, key: str = "doc_id", text: str = "text", language:
     return train(training_rows(docs, ~held_out(F.col(key), 5, 0), key, text, language))
 
 
-def drop_undetermined(docs: DataFrame, least_score: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` without the texts of no language: no letter, or no language with `least_score` of the words.
+def drop_undetermined(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
+    """`docs` without the texts that have no language; all columns stay as they are.
 
     Rows are judged by their text alone, so rows that share an id may fare differently.
     """
-    found = predict(docs.select(F.xxhash64(text).alias("content"), text), train_on(docs, key, text), "content", text)
-    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)).select("doc_id")
-    rejected = stored(rejected.distinct(), "rejected-texts")
+    found = predict(docs.select(F.xxhash64(text).alias("content"), text), train_on(docs, key, text, language), "content", text)
+    rejected = stored(found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct(), "rejected-texts")
     return docs.join(rejected, F.xxhash64(docs[text]) == rejected["doc_id"], "left_anti")

@@ -174,7 +174,7 @@ def near_duplicates(
     """
     of_docs = stored(fingerprints(docs, shingle_words, key, text), "fingerprints")
     distinct = stored(of_docs.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    labels = connected_components(near_links(distinct.select("bits"), radius))
+    labels = connected_components(stored(near_links(distinct.select("bits"), radius), "near-links"))
     linked = distinct.join(labels.withColumnRenamed("user_id", "bits"), "bits").withColumnRenamed("component_id", "label")
     linked = stored(linked, "linked-fingerprints")
     smallest = stored(linked.groupBy("label").agg(F.min("first_id").alias("component_id")), "components")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from paylens.llm.text_pieces import PieceEncoder
 
 #: Remembered answers of `_stay_apart` per worker; a full table is emptied.
-PAIRS = 1_000_000
+PAIRS = 400_000
 
 
 class TrieEncoder(PieceEncoder):
