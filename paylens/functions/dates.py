@@ -49,10 +49,9 @@ def month_diff(start: ColumnLike, end: ColumnLike) -> Column:
     return (F.month(_c(end)) - F.month(_c(start))).cast("int")
 
 
-def _micros_into_month(ts: Column) -> Column:
-    """Microseconds from the start of ts's month: day of month and time of day together."""
-    month_start = F.trunc(ts.cast("date"), "month").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", month_start, ts)
+def _time_into_month(ts: Column) -> Column:
+    """The interval from the start of ts's month: day of month and time of day together."""
+    return ts.cast("timestamp_ntz") - F.trunc(ts.cast("date"), "month").cast("timestamp_ntz")
 
 
 def complete_months_between(start: ColumnLike, end: ColumnLike) -> Column:
@@ -62,13 +61,13 @@ def complete_months_between(start: ColumnLike, end: ColumnLike) -> Column:
     come before start's: 2023-01-15 10:00 to 2023-05-15 09:59:59 is 3.
     """
     s, e = _c(start), _c(end)
-    short = F.when(_micros_into_month(e) < _micros_into_month(s), 1).otherwise(0)
+    short = F.when(_time_into_month(e) < _time_into_month(s), 1).otherwise(0)
     return (calendar_months_between(s, e) - short).cast("int")
 
 
 def whole_days_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Complete 24-hour periods from start to end, not calendar-day boundaries."""
-    return F.timestamp_diff("DAY", _c(start), _c(end)).cast("bigint")
+    return F.extract(F.lit("DAY"), _c(end).cast("timestamp_ntz") - _c(start).cast("timestamp_ntz")).cast("bigint")
 
 
 def epoch_day(ts: ColumnLike) -> Column:

@@ -41,7 +41,7 @@ def payment_velocity(tx: DataFrame, trailing_days: int = 30, spike_factor: float
     )
     trailing = Window.partitionBy("buyer_id").orderBy("_day").rangeBetween(-trailing_days, -1)
     prior_payments = F.coalesce(F.sum("payments").over(trailing), F.lit(0))
-    prior_amount = F.sum("amount").over(trailing)
+    prior_amount = F.coalesce(F.sum("amount").over(trailing), F.lit(0))
     with_prior = daily.select(
         "buyer_id",
         "_day",

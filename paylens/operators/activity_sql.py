@@ -10,7 +10,7 @@ WITH daily AS (
   GROUP BY buyer_id, CAST({TS} AS DATE)),
 prior AS (
   SELECT d.buyer_id, d.payment_day, d.payments, d.amount,
-         coalesce(sum(p.payments), 0) AS prior_payments, sum(p.amount) AS prior_amount
+         coalesce(sum(p.payments), 0) AS prior_payments, coalesce(sum(p.amount), 0) AS prior_amount
   FROM daily d LEFT JOIN daily p
     ON p.buyer_id = d.buyer_id
    AND p.payment_day BETWEEN d.payment_day - INTERVAL 30 DAY AND d.payment_day - INTERVAL 1 DAY

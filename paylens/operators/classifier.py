@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.flags import used_promotion
 from paylens.operators.network import with_blacklist_flag
+from paylens.plans.output import stored
 
 TS = "transaction_created_datetime"
 AMOUNT = "transaction_amount"
@@ -95,6 +96,6 @@ def score_payments(model: PipelineModel, features: DataFrame, columns: list[str]
 
 def anomaly_classifier(tx: DataFrame, companies: DataFrame) -> DataFrame:
     """Train on all labelled payments, then score every payment with a fraud probability."""
-    features = payment_features(tx, companies)
+    features = stored(payment_features(tx, companies), "payment-features")
     model = train_anomaly_model(features)
     return score_payments(model, features, tx.columns)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions import dates
 from paylens.functions.flags import is_flagged
+from paylens.plans.output import stored
 from paylens.schema import MONEY_SUM
 
 TS = "transaction_created_datetime"
@@ -41,7 +42,7 @@ def _known(tx: DataFrame) -> DataFrame:
 def with_first_transaction(tx: DataFrame) -> DataFrame:
     """Every payment of a known buyer plus that buyer's first_transaction_date."""
     known = _known(tx)
-    firsts = first_transactions(known.select("buyer_id", TS))
+    firsts = stored(first_transactions(known.select("buyer_id", TS)), "first-times")
     return known.join(firsts, "buyer_id", "inner").select(*tx.columns, FIRST)
 
 
@@ -51,7 +52,7 @@ def with_cohort_month(tx: DataFrame) -> DataFrame:
     Null buyers are never pooled into one cohort: the left join matches nothing
     for a null key.
     """
-    firsts = first_transactions(_known(tx).select("buyer_id", TS))
+    firsts = stored(first_transactions(_known(tx).select("buyer_id", TS)), "first-times")
     cohorts = firsts.select("buyer_id", dates.month_bucket(FIRST).alias("cohort_month"))
     return tx.join(cohorts, "buyer_id", "left").select(*tx.columns, "cohort_month")
 

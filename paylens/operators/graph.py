@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.operators.network import blacklist_for_join
+from paylens.operators.network import blacklisted_ids
 
 PAIR = ["buyer_id", "seller_id"]
 
@@ -138,7 +138,7 @@ def node_styles(nodes: DataFrame, centrality: DataFrame) -> DataFrame:
 
 def graph_nodes_direct_blacklist(nodes: DataFrame, companies: DataFrame) -> DataFrame:
     """Graph nodes with the pair-derived mark and the company's own blacklist status."""
-    bad, _ = blacklist_for_join(companies)
+    bad = blacklisted_ids(companies)
     own = bad.select(F.col("company_id").alias("user_id"), F.lit(1).alias("_own"))
     return nodes.join(own, "user_id", "left").select(
         "user_id",
@@ -152,7 +152,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest id in its component.
 
     `links` holds (src, dst) pairs; self-pairs add a node but no link. The
@@ -200,12 +200,8 @@ def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         bad = leaves.where(F.col("n") > 1).select("x").unionByName(leaves.join(centres, "x", "left_semi").select("x"))
         return bad.isEmpty()
 
-    for _ in range(max_rounds):
-        if is_star_forest(edges):
-            break
+    while not is_star_forest(edges):
         edges = _checkpoint(small_star(large_star(edges)))
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
     leaf_labels = edges.select(F.col("v").alias("user_id"), F.col("u").alias("component_id"))
     return nodes.join(leaf_labels, "user_id", "left").select(
@@ -218,7 +214,7 @@ def suspicious_network_components(relationships: DataFrame, companies: DataFrame
     with each group's size and number of blacklisted members."""
     links = _null_free(relationships).select(F.col("buyer_id").alias("src"), F.col("seller_id").alias("dst"))
     labels = connected_components(links)
-    bad, _ = blacklist_for_join(companies)
+    bad = blacklisted_ids(companies)
     bad = bad.select(F.col("company_id").alias("user_id"), F.lit(1).alias("_bad"))
     marked = labels.join(bad, "user_id", "left")
     per_component = marked.groupBy("component_id").agg(

@@ -6,10 +6,8 @@ only on the pair's ids, so the join runs over one row per pair rather than one
 row per payment, and it joins against the distinct blacklisted ids so that it
 can neither drop nor repeat rows.
 
-The blacklisted ids are counted before they are joined: up to
-BROADCAST_MAX_IDS they are broadcast, so the other side is marked where it is
-read, without a shuffle; beyond that bound the joins are shuffled joins, which
-adaptive execution splits when one id is hot.
+The blacklisted ids are joined as they are: Spark broadcasts them where their
+measured size allows it, and otherwise shuffles both sides.
 """
 
 from __future__ import annotations
@@ -21,10 +19,6 @@ from paylens.functions.flags import is_burst, is_flagged
 
 PAIR = ["buyer_id", "seller_id"]
 
-# Most blacklisted ids that are broadcast to every task: two million 8-byte ids
-# make a hash relation of a few tens of megabytes.
-BROADCAST_MAX_IDS = 2_000_000
-
 
 def blacklisted_ids(companies: DataFrame) -> DataFrame:
     """Distinct company ids with at least one record flagged 1; null ids never match."""
@@ -35,18 +29,6 @@ def blacklisted_ids(companies: DataFrame) -> DataFrame:
     )
 
 
-def blacklist_for_join(companies: DataFrame, max_broadcast_ids: int = BROADCAST_MAX_IDS) -> tuple[DataFrame, bool]:
-    """The distinct blacklisted ids, marked for broadcast when their counted number is at
-    most max_broadcast_ids, and whether they were.
-
-    The count reads two columns of the company table with the flag filter pushed
-    into the scan; it is the size check that makes the broadcast safe.
-    """
-    bad = blacklisted_ids(companies)
-    small = bad.count() <= max_broadcast_ids
-    return (F.broadcast(bad) if small else bad), small
-
-
 def _mark(df: DataFrame, bad: DataFrame, name: str) -> DataFrame:
     """Two left joins against the distinct blacklisted ids; a null id matches nothing."""
     as_buyer = bad.select(F.col("company_id").alias("buyer_id"), F.lit(1).alias("_bad_buyer"))
@@ -56,41 +38,14 @@ def _mark(df: DataFrame, bad: DataFrame, name: str) -> DataFrame:
     return marked.select(*df.columns, flag.alias(name))
 
 
-def mark_blacklisted(
-    df: DataFrame,
-    companies: DataFrame,
-    name: str = "involves_blacklisted_user",
-    max_broadcast_ids: int = BROADCAST_MAX_IDS,
-) -> DataFrame:
+def mark_blacklisted(df: DataFrame, companies: DataFrame, name: str = "involves_blacklisted_user") -> DataFrame:
     """Add `name`: 1 when buyer_id or seller_id is a blacklisted company, else 0."""
-    bad, _ = blacklist_for_join(companies, max_broadcast_ids)
-    return _mark(df, bad, name)
-
-
-def with_blacklist_flag(
-    tx: DataFrame,
-    companies: DataFrame,
-    name: str = "involves_blacklisted_user",
-    max_broadcast_ids: int = BROADCAST_MAX_IDS,
-) -> DataFrame:
-    """Every payment plus `name` (default involves_blacklisted_user).
-
-    With a broadcast blacklist the payments are marked where they are read. With
-    a blacklist too large to broadcast, the distinct (buyer, seller) pairs are
-    marked instead and joined back on the pair, null-safe, so the payments are
-    shuffled once, by pair, rather than once by buyer and again by seller.
-    """
-    bad, small = blacklist_for_join(companies, max_broadcast_ids)
-    if small:
-        return _mark(tx, bad, name)
-    pairs = _mark(tx.select(*PAIR).distinct(), bad, "_pair_flag").select(
-        F.col("buyer_id").alias("_pair_buyer"), F.col("seller_id").alias("_pair_seller"), "_pair_flag"
-    )
-    same_pair = F.col("buyer_id").eqNullSafe(F.col("_pair_buyer")) & F.col("seller_id").eqNullSafe(
-        F.col("_pair_seller")
-    )
-    joined = tx.join(pairs, same_pair, "left")
-    return joined.select(*tx.columns, F.coalesce(F.col("_pair_flag"), F.lit(0)).alias(name))
+    return _mark(df, blacklisted_ids(companies), name)
+
+
+def with_blacklist_flag(tx: DataFrame, companies: DataFrame, name: str = "involves_blacklisted_user") -> DataFrame:
+    """Every payment plus `name` (default involves_blacklisted_user)."""
+    return mark_blacklisted(tx, companies, name)
 
 
 def pair_relationships(tx: DataFrame, companies: DataFrame) -> DataFrame:
@@ -195,7 +150,7 @@ def blacklist_exposure(tx: DataFrame, companies: DataFrame) -> DataFrame:
             F.sum("transaction_amount").alias("_amount"),
         )
     )
-    bad, _ = blacklist_for_join(companies)
+    bad = blacklisted_ids(companies)
     marked = (
         pairs.join(bad.select(F.col("company_id").alias("buyer_id"), F.lit(1).alias("_bad_buyer")), "buyer_id", "left")
         .join(bad.select(F.col("company_id").alias("seller_id"), F.lit(1).alias("_bad_seller")), "seller_id", "left")

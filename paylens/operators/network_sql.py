@@ -1,7 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the relationship, connection, blacklist
-and graph queries return."""
-
-FLAGGED = "CASE WHEN is_outlier_iqr = 1 OR anomaly = 1 THEN 1 ELSE 0 END"
+"""Reference SQL (DuckDB dialect) stating what the blacklist and graph queries return."""
 
 BLACKLISTED = (
     "SELECT DISTINCT company_id FROM companies WHERE blacklist_account_flag = 1 AND company_id IS NOT NULL"
@@ -11,38 +8,8 @@ _INVOLVES = f"""CASE WHEN buyer_id IN ({BLACKLISTED}) OR seller_id IN ({BLACKLIS
 
 WITH_BLACKLIST_FLAG_SQL = f"SELECT *, {_INVOLVES} AS involves_blacklisted_user FROM payments"
 
-PAIR_RELATIONSHIPS_SQL = f"""
-SELECT buyer_id, seller_id, count(dpt_id) AS transaction_count,
-       CAST(sum({FLAGGED}) AS BIGINT) AS flagged_transaction_count,
-       max(CASE WHEN is_burst = 1 THEN 1 ELSE 0 END) AS burst_flag,
-       max({_INVOLVES}) AS involves_blacklisted_user
-FROM payments GROUP BY buyer_id, seller_id
-"""
-
-SUSPICIOUS_RELATIONSHIPS_SQL = f"""
-SELECT * FROM ({PAIR_RELATIONSHIPS_SQL})
-WHERE flagged_transaction_count > 0 OR involves_blacklisted_user = 1
-"""
-
-BUYER_CONNECTIONS_SQL = f"""
-SELECT buyer_id AS user_id, count(DISTINCT seller_id) AS unique_partners,
-       CAST(sum({FLAGGED}) AS BIGINT) AS flagged_transactions
-FROM payments GROUP BY buyer_id
-"""
-
-SELLER_CONNECTIONS_SQL = f"""
-SELECT seller_id AS user_id, count(DISTINCT buyer_id) AS unique_partners,
-       CAST(sum({FLAGGED}) AS BIGINT) AS flagged_transactions
-FROM payments GROUP BY seller_id
-"""
-
-ROLE_CONNECTIONS_SQL = f"{BUYER_CONNECTIONS_SQL} UNION ALL {SELLER_CONNECTIONS_SQL}"
-
-USER_CONNECTIONS_SQL = f"""
-SELECT user_id, CAST(sum(unique_partners) AS BIGINT) AS total_partners,
-       CAST(sum(flagged_transactions) AS BIGINT) AS total_flagged
-FROM ({ROLE_CONNECTIONS_SQL}) GROUP BY user_id
-"""
+# The graph queries start from a view of the suspicious relationships.
+SUSPICIOUS = "SELECT * FROM suspicious_relationships"
 
 BLACKLIST_EXPOSURE_SQL = f"""
 WITH x AS (
@@ -65,7 +32,7 @@ _ORDER = (
     "flagged_transaction_count DESC, transaction_count DESC, buyer_id ASC NULLS FIRST, seller_id ASC NULLS FIRST"
 )
 
-TOP_RELATIONSHIPS_SQL = f"SELECT * FROM ({SUSPICIOUS_RELATIONSHIPS_SQL}) ORDER BY {_ORDER} LIMIT 50"
+TOP_RELATIONSHIPS_SQL = f"SELECT * FROM ({SUSPICIOUS}) ORDER BY {_ORDER} LIMIT 50"
 
 PREVIEW_RELATIONSHIPS_SQL = f"SELECT * FROM ({TOP_RELATIONSHIPS_SQL}) ORDER BY {_ORDER} LIMIT 5"
 
@@ -125,18 +92,18 @@ FROM nodes
 """
 
 FULL_NETWORK_DEGREE_CENTRALITY_SQL = (
-    f"WITH {_graph(SUSPICIOUS_RELATIONSHIPS_SQL)} SELECT user_id, degree, centrality FROM cent"
+    f"WITH {_graph(SUSPICIOUS)} SELECT user_id, degree, centrality FROM cent"
 )
 
 FULL_NETWORK_TOP_CENTRAL_USERS_SQL = f"""
-WITH {_graph(SUSPICIOUS_RELATIONSHIPS_SQL)}
+WITH {_graph(SUSPICIOUS)}
 SELECT CAST(row_number() OVER (ORDER BY centrality DESC, first_pos) AS INTEGER) AS rank, user_id, centrality
 FROM cent JOIN walk USING (user_id) ORDER BY rank LIMIT 20
 """
 
 SUSPICIOUS_NETWORK_COMPONENTS_SQL = f"""
 WITH RECURSIVE
-rel AS (SELECT * FROM ({SUSPICIOUS_RELATIONSHIPS_SQL}) WHERE buyer_id IS NOT NULL AND seller_id IS NOT NULL),
+rel AS (SELECT * FROM ({SUSPICIOUS}) WHERE buyer_id IS NOT NULL AND seller_id IS NOT NULL),
 links AS (SELECT buyer_id AS a, seller_id AS b FROM rel WHERE buyer_id <> seller_id
           UNION SELECT seller_id, buyer_id FROM rel WHERE buyer_id <> seller_id),
 nodes AS (SELECT buyer_id AS u FROM rel UNION SELECT seller_id FROM rel),

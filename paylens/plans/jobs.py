@@ -34,13 +34,19 @@ def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def offsets_of(cells: DataFrame) -> list[int]:
+    """The month offsets that occur among cohort cells, in order: at most one per month of the data."""
+    offset = F.col("months_since_first_transaction")
+    return sorted(r[0] for r in cells.where(offset.isNotNull()).select(offset).distinct().collect())
+
+
 def cohort_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cohort cells, their matrix (plain and in millions), the per-cohort summary and the
     one-row pair fraud summary, each written as a table."""
     out = output_dir or new_run_dir(spark, "cohort_analysis")
     tx = read_payments(spark, data_dir)
     cells = _stored(spark, cohorts.cohort_metrics(tx), f"{out}/cohort_metrics")
-    matrix = _stored(spark, cohorts.cohort_matrix(cells), f"{out}/cohort_matrix")
+    matrix = _stored(spark, cohorts.cohort_matrix(cells, offsets_of(cells)), f"{out}/cohort_matrix")
     cohorts.cohort_matrix_millions(matrix).write.parquet(f"{out}/cohort_matrix_millions")
     cohorts.cohort_summary(cells).write.parquet(f"{out}/cohort_summary")
     pairs.fraud_summary(pairs.clean_fraud_pairs(pairs.fraudulent_pairs(tx))).write.parquet(f"{out}/fraud_summary")
@@ -78,28 +84,28 @@ def activity_export(spark: SparkSession, data_dir: str, path: str | None = None)
     """One activity row per buyer, ordered by first time, then month difference."""
     path = path or new_run_dir(spark, "cohort_activity_over_time")
     df = cohorts.buyer_activity(read_payments(spark, data_dir))
-    return _export(spark, df, path, [F.col("first_transaction_date").asc(), F.col("month_diff").asc()])
+    return _export(spark, df, path, [F.col("first_transaction_date").asc(), F.col("month_diff").asc(), "buyer_id"])
 
 
 def late_flagged_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Late payments and late flagged payments per buyer, most flagged first."""
     path = path or new_run_dir(spark, "flagged_transactions")
     df = cohorts.late_flagged_activity(read_payments(spark, data_dir))
-    return _export(spark, df, path, [F.col("flagged_transactions").desc()])
+    return _export(spark, df, path, [F.col("flagged_transactions").desc(), "buyer_id"])
 
 
 def repeat_pairs_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Repeat buyer-seller pairs, most frequent first."""
     path = path or new_run_dir(spark, "repeated_seller_interactions")
     df = pairs.repeat_pairs(read_payments(spark, data_dir))
-    return _export(spark, df, path, [F.col("total_transactions_with_seller").desc()])
+    return _export(spark, df, path, [F.col("total_transactions_with_seller").desc(), "buyer_id", "seller_id"])
 
 
 def relationship_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Suspicious directed relationships, most flagged then most payments first."""
     path = path or new_run_dir(spark, "buyer_seller_relationships")
     df = network.suspicious_relationships(read_payments(spark, data_dir), read_companies(spark, data_dir))
-    order = [F.col("flagged_transaction_count").desc(), F.col("transaction_count").desc()]
+    order = [F.col("flagged_transaction_count").desc(), F.col("transaction_count").desc(), "buyer_id", "seller_id"]
     return _export(spark, df, path, order)
 
 
@@ -107,7 +113,7 @@ def user_connections_export(spark: SparkSession, data_dir: str, path: str | None
     """Partners and flagged payments per company over both roles, most flagged first."""
     path = path or new_run_dir(spark, "user_connections")
     df = network.user_connections(read_payments(spark, data_dir))
-    return _export(spark, df, path, [F.col("total_flagged").desc(), F.col("total_partners").desc()])
+    return _export(spark, df, path, [F.col("total_flagged").desc(), F.col("total_partners").desc(), "user_id"])
 
 
 def read_relationships_csv(spark: SparkSession, path: str) -> DataFrame:

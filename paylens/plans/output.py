@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.paylens.output.dir"
 
@@ -28,3 +28,14 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder path no earlier run has used, for one run of `job`."""
     return f"{output_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` into a new shared folder and read it back.
+
+    A join to the result meets a plain scan instead of an aggregate, so adaptive execution
+    knows its size and can split the other side's hot keys across tasks.
+    """
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

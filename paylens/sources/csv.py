@@ -69,10 +69,12 @@ _NUMBER_TAIL = r"\.0*$"
 
 
 def parse_integer(c: Column, data_type: T.DataType) -> Column:
-    """Integer text that may carry spaces, a trailing .0 (as pandas writes sums) or True/False."""
+    """Integer text that may carry spaces, a trailing .0, an exponent (1.2E7) or True/False."""
     text = F.trim(c)
     text = F.when(F.lower(text) == "true", "1").when(F.lower(text) == "false", "0").otherwise(text)
-    return F.regexp_replace(text, _NUMBER_TAIL, "").cast(data_type)
+    exponent = F.when(text.rlike("[eE]"), text.cast("decimal(38,0)"))
+    whole = F.when(~text.rlike("[eE]"), F.regexp_replace(text, _NUMBER_TAIL, ""))
+    return F.coalesce(exponent.cast(data_type), whole.cast(data_type))
 
 
 def cast_text(c: Column, data_type: T.DataType) -> Column:
@@ -85,10 +87,19 @@ def cast_text(c: Column, data_type: T.DataType) -> Column:
     return c.cast(data_type)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, struct: T.StructType) -> DataFrame:
-    """Read a headed CSV folder, binding declared columns by header name and casting them."""
+def read_csv_by_header(
+    spark: SparkSession, path: str, struct: T.StructType, missing_values: Sequence[str] = ()
+) -> DataFrame:
+    """Read a headed CSV folder, binding declared columns by header name and casting them.
+
+    Fields that hold one of `missing_values` as a whole are null, in text columns too.
+    """
     raw = read_csv_text(spark, path)
     missing = [f.name for f in struct.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return raw.select([cast_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in struct.fields])
+    def field(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        return F.when(~text.isin(list(missing_values)), text) if missing_values else text
+
+    return raw.select([cast_text(field(f.name), f.dataType).alias(f.name) for f in struct.fields])

@@ -26,9 +26,9 @@ NULL_TOKENS = ["", "NULL", "NA", "N/A", "null", "None", "nan", "NaN"]
 # Spellings of a 0/1/2 label, and the value each stands for.
 FLAG_VALUES = {"0": 0, "1": 1, "2": 2, "0.0": 0, "1.0": 1, "2.0": 2, "True": 1, "False": 0}
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted stretches and anything but commas. Nothing is tried
+# twice, so the time grows with the line's length and no line is too deep to parse.
+_FIELD = ',((?:[^",]++|"[^"]*+")*+)'
 _ID = r"^([+-]?[0-9]+)(\.0)?$"
 _AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
@@ -52,8 +52,13 @@ def unquote(field: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a CSV line, still quoted: split on commas that lie outside double quotes."""
-    return F.split(line, _FIELD_SEPARATOR, -1)
+    """The fields of a CSV line, still quoted: split on commas that lie outside double quotes.
+
+    A line with an unclosed quote is one field, since its commas can't be placed.
+    """
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.when(quotes % 2 == 0, fields).otherwise(F.array(line))
 
 
 def split_fields(line: Column) -> Column:
@@ -84,19 +89,9 @@ def _parse(name: str, text: Column) -> tuple[Column, Column]:
     return text, F.lit(True)
 
 
-def check_feed(feed: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def check_feed(feed: DataFrame) -> DataFrame:
     """Every non-blank data line of (source_file, line_number, line) export rows, with its
-    typed payment columns and a reason that is null exactly when the line parses.
-
-    Parsing is CPU-bound per line, so input arriving in fewer partitions than
-    min_partitions (default: the session's parallelism), such as one large file
-    stored as one row group, is first spread round-robin; input already split
-    finer is parsed where it was read.
-    """
-    spark = feed.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < wanted:
-        feed = feed.repartition(wanted)
+    typed payment columns and a reason that is null exactly when the line parses."""
     # One row per file: its header's size and where each payment column sits in it
     # (0 when the header lacks the column), so no data line searches the header.
     header_lines = feed.where(F.col("line_number") == 1).groupBy("source_file").agg(F.min("line").alias("_line"))
@@ -144,10 +139,10 @@ def split_checked(checked: DataFrame) -> ParsedFeed:
     return ParsedFeed(rows, quarantine)
 
 
-def parse_feed(feed: DataFrame, min_partitions: int | None = None) -> ParsedFeed:
+def parse_feed(feed: DataFrame) -> ParsedFeed:
     """Parse (source_file, line_number, line) rows of export files into typed rows and quarantine.
 
     Each of the two results re-runs the parse when computed; to write both, check the
     lines once with check_feed and split what was stored (see the ingest job).
     """
-    return split_checked(check_feed(feed, min_partitions))
+    return split_checked(check_feed(feed))

@@ -9,7 +9,7 @@ the same batch id, so replays never change what is read. Nothing is ever
 overwritten or deleted.
 
 compact() bounds the work of a read: it writes the current table, as of the
-latest batch written, as a snapshot in a new folder, then records a one-row
+latest committed batch, as a snapshot in a new folder, then records a one-row
 marker for it. A read starts from the latest marked snapshot and reduces only
 the batches after it, which partition pruning on batch_id finds. A compaction
 that fails part-way leaves no marker row, so readers never use its snapshot.
@@ -17,6 +17,7 @@ that fails part-way leaves no marker row, so readers never use its snapshot.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,16 +53,21 @@ class KeyedChangeLog:
                 raise
             return None
 
-    def compacted_upto(self, spark: SparkSession) -> int | None:
-        """The batch id that the latest complete snapshot covers, if any."""
-        marker = T.StructType([T.StructField("done", T.IntegerType()), T.StructField(UPTO, T.LongType())])
+    def _marker(self, spark: SparkSession) -> tuple[int, str] | None:
+        """The batch id that the latest complete snapshot covers and the snapshot's folder, if any."""
         try:
-            markers = spark.read.schema(marker).parquet(f"{self.path}/{COMPACTED}")
-            return markers.agg(F.max(UPTO)).first()[0]
+            markers = spark.read.schema(f"{UPTO} long, snapshot string").parquet(f"{self.path}/{COMPACTED}")
+            latest = markers.agg(F.max(F.struct(UPTO, "snapshot"))).first()[0]
         except Exception as err:
             if not _missing(err):
                 raise
             return None
+        return tuple(latest) if latest else None
+
+    def compacted_upto(self, spark: SparkSession) -> int | None:
+        """The batch id that the latest complete snapshot covers, if any."""
+        marker = self._marker(spark)
+        return marker[0] if marker else None
 
     def _rows(self, spark: SparkSession, until: int | None = None) -> DataFrame | None:
         """Every stored row that can be the current one, tagged with its batch id: the
@@ -69,11 +75,12 @@ class KeyedChangeLog:
         log = self._read(spark, self.path, BATCH)
         if log is not None and until is not None:
             log = log.where(F.col(BATCH) <= until)
-        upto = self.compacted_upto(spark)
-        if upto is None:
+        marker = self._marker(spark)
+        if marker is None:
             return log
-        snapshot = self._read(spark, f"{self.path}/{SNAPSHOTS}", UPTO).where(F.col(UPTO) == upto)
-        snapshot = snapshot.select(*self.struct.names, F.col(UPTO).alias(BATCH))
+        upto, folder = marker
+        snapshot = spark.read.schema(self.struct).parquet(f"{self.path}/{SNAPSHOTS}/{folder}")
+        snapshot = snapshot.withColumn(BATCH, F.lit(upto).cast("long"))
         if log is None:
             return snapshot
         return log.where(F.col(BATCH) > upto).unionByName(snapshot)
@@ -91,15 +98,22 @@ class KeyedChangeLog:
         return self._latest(rows)
 
     def compact(self, spark: SparkSession) -> int | None:
-        """Snapshot the table as of the latest batch written so far; returns the batch id
-        it covers (None when nothing was written). Batches appended meanwhile stay in the
-        log for later reads."""
+        """Snapshot the table as of the latest committed batch; returns the batch id it covers
+        (None when there is none yet).
+
+        The newest batch may still be written, or be written again after a failure, so it stays
+        in the log. The ones before it are complete: a query starts no batch earlier.
+        """
         log = self._read(spark, self.path, BATCH)
         if log is None:
             return None
-        upto = log.agg(F.max(BATCH)).first()[0]
-        if upto is None or upto == self.compacted_upto(spark):
-            return upto
-        self._latest(self._rows(spark, until=upto)).write.parquet(f"{self.path}/{SNAPSHOTS}/{UPTO}={upto}")
-        spark.range(1).select(F.lit(1).alias("done")).write.parquet(f"{self.path}/{COMPACTED}/{UPTO}={upto}")
+        newest = log.agg(F.max(BATCH)).first()[0]
+        upto = log.where(F.col(BATCH) < newest).agg(F.max(BATCH)).first()[0] if newest is not None else None
+        done = self.compacted_upto(spark)
+        if upto is None or done is not None and upto <= done:
+            return done
+        folder = uuid.uuid4().hex
+        self._latest(self._rows(spark, until=upto)).write.parquet(f"{self.path}/{SNAPSHOTS}/{folder}")
+        marker = spark.range(1).select(F.lit(upto).cast("long").alias(UPTO), F.lit(folder).alias("snapshot"))
+        marker.write.mode("append").parquet(f"{self.path}/{COMPACTED}")
         return upto

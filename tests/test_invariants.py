@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.functions.flags import is_flagged
-from paylens.operators import cohorts, graph, network, network_sql, promotions
+from paylens.operators import cohorts, graph, network, promotions
 from paylens.plans import cohort_plans as cp
 from paylens.plans import network_plans as np_
 from paylens.sources.tables import read_companies, read_payments
@@ -129,26 +129,24 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "IsNotNull(buyer_id)" in scan
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_unbroadcast_blacklist_gives_the_same_marks(spark, data_root, tables):
-    """A blacklist over the broadcast bound takes the shuffled route; marks must not change."""
-    data_dir = f"{data_root}/{tables}"
-    payments, companies = read_payments(spark, data_dir), read_companies(spark, data_dir)
-    duck = duck_for(data_dir)
-    flagged = network.with_blacklist_flag(payments, companies, max_broadcast_ids=0)
-    assert_same_rows(spark_rows(flagged), duck.sql(network_sql.WITH_BLACKLIST_FLAG_SQL).fetchall(), "payments")
-    pairs = network.mark_blacklisted(
-        payments.groupBy("buyer_id", "seller_id").agg(F.count("dpt_id").alias("n")), companies, max_broadcast_ids=0
-    )
-    broadcast = network.mark_blacklisted(
-        payments.groupBy("buyer_id", "seller_id").agg(F.count("dpt_id").alias("n")), companies
-    )
-    assert_same_rows(spark_rows(pairs), spark_rows(broadcast), "pairs")
-
-
-def test_blacklist_is_broadcast_only_under_its_bound(spark, sf001, tx):
-    companies = read_companies(spark, sf001)
-    small = network.with_blacklist_flag(tx, companies)._jdf.queryExecution().executedPlan().toString()
-    large = network.with_blacklist_flag(tx, companies, max_broadcast_ids=0)
-    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
-    assert large.count() == tx.count()
+def test_hot_buyer_is_split(spark, sf001):
+    """With broadcasts off and low thresholds, the join to first times splits the hot buyer's payments."""
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.01",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.files.maxPartitionBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        # A partition is split by the tasks that wrote it, so the payments come from several.
+        marked = cohorts.with_cohort_month(read_payments(spark, sf001).repartition(16))
+        marked.collect()
+        assert "skew=true" in marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

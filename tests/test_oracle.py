@@ -7,7 +7,7 @@ from paylens.operators import activity_sql, cohorts_sql, network_sql, pairs_sql,
 from paylens.plans import cohort_plans as cp
 from paylens.plans import network_plans as np_
 from tests.compare import assert_same_rows, spark_rows
-from tests.conftest import duck_for
+from tests.relationships import counted, duck_with_relationships
 
 CASES = [
     (cp.with_is_flagged, cohorts_sql.WITH_IS_FLAGGED_SQL),
@@ -49,12 +49,6 @@ CASES = [
     (cp.fraud_rate_matrix_percent, promotions_sql.FRAUD_RATE_MATRIX_PERCENT_SQL),
     (cp.promotion_fraud_series, promotions_sql.PROMOTION_FRAUD_SERIES_SQL),
     (np_.with_blacklist_flag, network_sql.WITH_BLACKLIST_FLAG_SQL),
-    (np_.pair_relationships, network_sql.PAIR_RELATIONSHIPS_SQL),
-    (np_.suspicious_relationships, network_sql.SUSPICIOUS_RELATIONSHIPS_SQL),
-    (np_.buyer_connections, network_sql.BUYER_CONNECTIONS_SQL),
-    (np_.seller_connections, network_sql.SELLER_CONNECTIONS_SQL),
-    (np_.role_connections, network_sql.ROLE_CONNECTIONS_SQL),
-    (np_.user_connections, network_sql.USER_CONNECTIONS_SQL),
     (np_.blacklist_exposure, network_sql.BLACKLIST_EXPOSURE_SQL),
     (np_.top_relationships, network_sql.TOP_RELATIONSHIPS_SQL),
     (np_.preview_relationships, network_sql.PREVIEW_RELATIONSHIPS_SQL),
@@ -75,6 +69,20 @@ CASES = [
 def test_query_matches_reference_sql(spark, data_root, tables, query, sql):
     data_dir = f"{data_root}/{tables}"
     df = query(spark, data_dir)
-    rel = duck_for(data_dir).sql(sql)
+    duck = duck_with_relationships(data_dir)
+    rel = duck.sql(sql)
     assert df.columns == list(rel.columns), f"columns {df.columns} vs {rel.columns}"
     assert_same_rows(spark_rows(df), rel.fetchall(), query.__name__)
+
+
+RELATIONSHIPS = [
+    np_.pair_relationships, np_.suspicious_relationships, np_.buyer_connections,
+    np_.seller_connections, np_.role_connections, np_.user_connections,
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query", RELATIONSHIPS, ids=[f.__name__ for f in RELATIONSHIPS])
+def test_relationships_match_a_plain_count(spark, data_root, tables, query):
+    data_dir = f"{data_root}/{tables}"
+    assert_same_rows(spark_rows(query(spark, data_dir)), counted(data_dir)[query.__name__], query.__name__)

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import types as T
+
 from paylens.operators import cohorts, network, pairs
 from paylens.streaming import payments as streams
 from tests.compare import assert_same_rows, spark_rows
@@ -67,6 +69,21 @@ def test_compaction_keeps_the_current_table(spark):
     assert_same_rows(spark_rows(streams.pair_profile(log.current(spark))), spark_rows(expected))
 
     # A snapshot without its marker stands for a compaction that failed part-way: ignored.
-    log.current(spark).limit(1).write.parquet(os.path.join(table, "_snapshots", "upto_batch=99"))
+    log.current(spark).limit(1).write.parquet(os.path.join(table, "_snapshots", "unfinished"))
     assert log.compacted_upto(spark) == covered
     assert_same_rows(spark_rows(streams.pair_profile(log.current(spark))), spark_rows(expected))
+
+
+def test_compaction_leaves_a_batch_that_is_still_written(spark):
+    from paylens.streaming.changelog import KeyedChangeLog
+
+    log = KeyedChangeLog(os.path.join(tempfile.mkdtemp(prefix="paylens-log-"), "t"), ["k"], T.StructType.fromDDL("k int, v int"))
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v int")
+    log.append(rows((1, 1)), 0)
+    assert log.compact(spark) is None
+    log.append(rows((2, 1)), 1)
+    assert log.compact(spark) == 0
+    log.append(rows((2, 1), (3, 1)), 1)  # batch 1 failed part-way and is written again
+    log.append(rows((1, 2)), 2)
+    assert log.compact(spark) == 1
+    assert sorted(map(tuple, log.current(spark).collect())) == [(1, 2), (2, 1), (3, 1)]
