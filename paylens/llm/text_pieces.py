@@ -23,7 +23,7 @@ SPACE_INSIDE_RUN = re.compile(r"\s \s")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 #: Pieces kept per worker. A full cache stays as it is: the common pieces come early.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 1_000_000
 
 #: New pieces given to the tokenizer at a time, and characters of text whose pieces are held at a time.
 PIECES_PER_CALL = 200
