@@ -39,6 +39,8 @@ def read_tokenizer(path: str) -> str:
 class PieceEncoder:
     """Ids of texts as little-endian unsigned integers of `width` bytes, by the tokenizers library."""
 
+    kept_pieces = CACHE_PIECES
+
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -105,7 +107,7 @@ class PieceEncoder:
             new.update([pieces[i] for i in gaps])
             cut.append((pieces, packed, gaps))
         found = self.encode_pieces(list(new)) if new else {}
-        if len(known) + len(found) <= CACHE_PIECES:
+        if len(known) + len(found) <= self.kept_pieces:
             known.update(found)
         for text, parts in zip(texts, cut, strict=True):
             if parts is None:

@@ -29,6 +29,8 @@ PAIRS = 400_000
 class TrieEncoder(PieceEncoder):
     """Encodes texts by the tokenizer's vocabulary and merge rules without calling its encoder."""
 
+    kept_pieces = 500_000  # fewer, since the merge rules take memory too
+
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
         model = json.loads(tokenizer_json)["model"]
