@@ -37,7 +37,8 @@ STEP_SIZE = 0.2
 #: Rows of each table of feature weights; row 0 stays zero.
 ROWS = 1 << 16
 
-SHARD_BYTES = 4 << 20
+#: Letters of texts worked on together; each takes about 100 bytes of memory on the way.
+SHARD_BYTES = 1 << 20
 
 #: ASCII other than letters parts words.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))

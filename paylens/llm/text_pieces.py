@@ -27,7 +27,7 @@ CACHE_PIECES = 1_000_000
 
 #: New pieces given to the tokenizer at a time, and characters of text whose pieces are held at a time.
 PIECES_PER_CALL = 200
-GROUP_CHARACTERS = 2_000_000
+GROUP_CHARACTERS = 1_000_000
 
 
 def read_tokenizer(path: str) -> str:

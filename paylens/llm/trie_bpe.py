@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from os.path import commonprefix
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,7 @@ class TrieEncoder(PieceEncoder):
         """Whether the merge rules encode the two tokens' characters as just these two tokens."""
         if len(self.apart) >= PAIRS:
             self.apart.clear()
+        last, token = intern(last), intern(token)  # pairs share the few strings they are made of
         answer = self.apart[last, token] = self._merge(list(last + token)) == ([last, token] if last else [token])
         return answer
 
