@@ -38,7 +38,7 @@ STEP_SIZE = 0.2
 ROWS = 1 << 16
 
 #: Letters of texts worked on together; each takes about 100 bytes of memory on the way.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 #: ASCII other than letters parts words.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))

@@ -14,6 +14,7 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: A space before which the text cannot be cut.
@@ -29,6 +30,16 @@ CACHE_PIECES = 1_000_000
 PIECES_PER_CALL = 200
 GROUP_CHARACTERS = 1_000_000
 
+#: Rows whose ids are held at a time.
+ROWS_PER_BATCH = 1_000
+
+
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS_PER_BATCH."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_PER_BATCH):
+            yield batch.slice(start, ROWS_PER_BATCH)
+
 
 def read_tokenizer(path: str) -> str:
     """The tokenizer's JSON, read where the job starts and sent to the workers with the code."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.text_pieces import PieceEncoder
+from paylens.llm.text_pieces import PieceEncoder, small_batches
 
 #: Remembered answers of `_stay_apart` per worker; a full table is emptied.
 PAIRS = 400_000
@@ -136,7 +136,7 @@ def encode(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(tokenizer_json)
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = encoder.encode_all(t.as_py() for t in batch.column(1))
             packed = [np.frombuffer(ids, encoder.dtype).astype(np.int32) for ids in packed]
             yield pa.record_batch([batch.column(0), pa.array(packed, pa.list_(pa.int32()))], names=["doc_id", "ids"])
@@ -150,7 +150,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(tokenizer_json)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [encoder.decode(encoder.pack(ids.as_py() or [])) for ids in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
@@ -163,7 +163,7 @@ def encoding_digests(docs: DataFrame, tokenizer_json: str, key: str = "doc_id",
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(tokenizer_json)
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, of_ids, of_texts = [], [], []
             for packed in encoder.encode_all(t.as_py() for t in batch.column(1)):
                 ids = np.frombuffer(packed, encoder.dtype).tolist()
