@@ -118,10 +118,9 @@ def chained(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives in a folder: (file, start, type, page_id, url, digest, refers_to, payload).
+    """Every record of the archives in a folder: (file, type, page_id, url, digest, refers_to, payload).
 
-    start is the record's byte offset in its file; page_id and refers_to are null where a
-    record has no such page. Bytes that only look like a record, a record cut off by the end
+    page_id and refers_to are null where a record has no such page. Bytes that only look like a record, a record cut off by the end
     of its file, and whatever follows a break in the chain are left out.
     """
     header = F.substring_index("value", BLANK_LINE, 1)
@@ -135,7 +134,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
     length = F.expr("try_cast(length_text as long)")
     pieces = pieces.withColumn("length_text", _header("Content-Length")).withColumn("length", length).drop("length_text")
-    pieces = stored(pieces.withColumn("header_size", F.octet_length("header").cast("long")), "archive-pieces")
+    pieces = stored(pieces.withColumn("header_size", F.octet_length("header").cast("long")), "archive-pieces", "zstd")
 
     # A piece is what stands between two magics; its own magic comes right before it.
     before = Window.partitionBy("file").orderBy("block", "place").rowsBetween(Window.unboundedPreceding, -1)
@@ -145,8 +144,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
     places = places.withColumn("end", F.col("start") + magic + F.col("size"))
     places = places.withColumn("next", F.col("start") + magic + F.col("header_size") + F.col("length") + 2 * blank)
-    places = stored(places.where("start >= 0"), "record-candidates")
-    records = chained(places.select("file", "start", "next")).withColumn("is_record", F.lit(True))
+    places = stored(places, "record-candidates")
+    records = chained(places.where("start >= 0").select("file", "start", "next")).withColumn("is_record", F.lit(True))
 
     # A piece belongs to the last record that starts at or before it.
     so_far = Window.partitionBy("file").orderBy("start")
@@ -158,9 +157,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     key = ["file", "block", "place"]
     whole = pieces.join(odd, key, "left_anti").where("length is not null")
-    starts = places.select(*key, "start")
     payload = F.expr(f"substring(value, cast(header_size + {blank + 1} as int), cast(length as int))")
-    whole = whole.select(*key, "header", payload.alias("payload")).join(starts, key)
 
     held = odd.where("record is not null and start < record.next").join(pieces.select(*key, "value"), key)
     held = held.groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("start", "value"))).alias("parts"))
@@ -171,7 +168,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     from_header = f"substring(value, cast({magic} + header_size + {blank + 1} as int), cast(length as int))"
     held = held.select(
         "file",
-        "start",
         F.expr(f"cast(substring(value, {magic + 1}, cast(header_size as int)) as string)").alias("header"),
         F.expr(from_header).alias("payload"),
     )
@@ -179,11 +175,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def page(name: str) -> Column:
         return F.regexp_extract(_header(name), r"<urn:page:(-?\d+)>", 1)
 
-    found = whole.select("file", "start", "header", "payload").unionByName(held)
+    found = whole.select("file", "header", payload.alias("payload")).unionByName(held)
     found = found.withColumn("id_text", page("WARC-Record-ID")).withColumn("refers_text", page("WARC-Refers-To"))
     return found.select(
         "file",
-        "start",
         _header("WARC-Type").alias("type"),
         F.expr("try_cast(id_text as long)").alias("page_id"),
         _header("WARC-Target-URI").alias("url"),
