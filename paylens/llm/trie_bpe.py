@@ -117,11 +117,6 @@ class TrieEncoder(PieceEncoder):
         ids = np.frombuffer(packed, self.dtype).tolist()
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
-    def forget(self) -> None:
-        """Free what was remembered of the texts so far."""
-        self.after_space.clear()
-        self.apart.clear()
-
 
 def byte_characters() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary: itself if it can be seen
@@ -140,12 +135,14 @@ def encode(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str
     """(doc_id, ids): the token ids of every whole text; none for a missing or empty text."""
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = trie_encoder(tokenizer_json)
+        encoder, packed = TrieEncoder(tokenizer_json), []
         for batch in small_batches(batches):
             packed = encoder.encode_all(t.as_py() for t in batch.column(1))
             packed = [np.frombuffer(ids, encoder.dtype).astype(np.int32) for ids in packed]
             yield pa.record_batch([batch.column(0), pa.array(packed, pa.list_(pa.int32()))], names=["doc_id", "ids"])
-        encoder.forget()  # Spark gives this worker to other steps, which need the memory
+        # Spark gives this worker to other steps, which need the memory.
+        del encoder, packed
+        pa.default_memory_pool().release_unused()
 
     keyed = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return keyed.mapInArrow(encoded, "doc_id long, ids array<int>")
