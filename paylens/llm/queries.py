@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm import decontamination, exact_dedup, language_crf, neural_lm, repeated_passages, simhash, token_lengths, token_store, trie_bpe, warc
 from paylens.llm.splits import held_out
-from paylens.llm.storage import read_table
+from paylens.llm.storage import read_table, stored
 from paylens.llm.text_pieces import read_tokenizer
 from paylens.plans.output import new_run_dir
 
@@ -22,7 +22,8 @@ def tokenizer_json() -> str:
 def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document length that occurs: documents and tokens kept or cut if it were the context limit."""
     lengths = token_lengths.token_lengths(read_table(spark, data_dir, "documents"), tokenizer_json())
-    return token_lengths.context_limits(token_lengths.length_histogram(lengths))
+    histogram = stored(token_lengths.length_histogram(lengths), "length-histogram")  # read twice, encoded once
+    return token_lengths.context_limits(histogram)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
