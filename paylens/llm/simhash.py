@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.storage import stored
@@ -51,16 +51,20 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, bits): the fingerprint of every row of `docs` as a signed long."""
+def fingerprints(
+    docs: DataFrame, shingle_words: int, key: str = "doc_id", text: str = "text", content: Column | None = None
+) -> DataFrame:
+    """(doc_id, bits): the fingerprint of every row of `docs` as a signed long; with `content`, that column too."""
+    extra = [] if content is None else [content.alias("content")]
 
     def computed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(bits, pa.int64())], names=["doc_id", "bits"])
+            bits = pa.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], pa.int64())
+            names = ["doc_id", "bits", "content"][: batch.num_columns]
+            yield pa.record_batch([batch.column(0), bits, *batch.columns[2:]], names=names)
 
-    keyed = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return keyed.mapInArrow(computed, "doc_id long, bits long")
+    keyed = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), *extra)
+    return keyed.mapInArrow(computed, "doc_id long, bits long" + ", content binary" * len(extra))
 
 
 class BKTree:
@@ -162,6 +166,21 @@ def near_links(bits: DataFrame, radius: int) -> DataFrame:
     return ordered.mapInArrow(linked, "src long, dst long").distinct()
 
 
+def _with_first(of_docs: DataFrame, first: Column, radius: int) -> DataFrame:
+    """`of_docs` with `component_id`, the smallest `first` in the group that links lead to from the row's `bits`."""
+    distinct = stored(of_docs.groupBy("bits").agg(F.min(first).alias("first_id")), "distinct-fingerprints")
+    labels = connected_components(stored(near_links(distinct.select("bits"), radius), "near-links"))
+    linked = distinct.join(labels.withColumnRenamed("user_id", "bits"), "bits").withColumnRenamed("component_id", "label")
+    linked = stored(linked, "linked-fingerprints")
+    smallest = stored(linked.groupBy("label").agg(F.min("first_id").alias("component_id")), "components")
+    moved = linked.join(smallest, "label").select("bits", "component_id")
+    named = stored(
+        distinct.join(moved, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id")),
+        "fingerprint-components",
+    )
+    return of_docs.join(named, "bits")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -173,17 +192,7 @@ def near_duplicates(
     but give no component its name unless no row in it has an id.
     """
     of_docs = stored(fingerprints(docs, shingle_words, key, text), "fingerprints")
-    distinct = stored(of_docs.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    labels = connected_components(stored(near_links(distinct.select("bits"), radius), "near-links"))
-    linked = distinct.join(labels.withColumnRenamed("user_id", "bits"), "bits").withColumnRenamed("component_id", "label")
-    linked = stored(linked, "linked-fingerprints")
-    smallest = stored(linked.groupBy("label").agg(F.min("first_id").alias("component_id")), "components")
-    moved = linked.join(smallest, "label").select("bits", "component_id")
-    named = stored(
-        distinct.join(moved, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id")),
-        "fingerprint-components",
-    )
-    return of_docs.join(named, "bits").select(
+    return _with_first(of_docs, F.col("doc_id"), radius).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -193,8 +202,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """`docs` with one document of each near-duplicate group, the one with the smallest id.
 
-    All columns stay as they are. Rows that share an id stay or go together.
+    All columns stay as they are. A document is known by its id and its text together, so
+    rows that share an id, or have none, are judged each by its own text.
     """
-    found = near_duplicates(docs, shingle_words, radius, key, text)
-    dropped = stored(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "dropped-near-copies")
-    return docs.join(dropped, docs[key].eqNullSafe(dropped["doc_id"]), "left_anti")
+    content = F.unhex(F.md5(F.coalesce(docs[text].cast("string"), F.lit(""))))
+    of_docs = stored(fingerprints(docs, shingle_words, key, text, content), "fingerprints")
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")
+    found = _with_first(of_docs, document, radius)
+    dropped = stored(found.where(~document.eqNullSafe(F.col("component_id"))).select("doc_id", "content").distinct(), "dropped-near-copies")
+    same = docs[key].eqNullSafe(dropped["doc_id"]) & (content == dropped["content"])
+    return docs.join(dropped, same, "left_anti")

@@ -152,6 +152,15 @@ def test_near_duplicates(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_without_id_or_with_a_shared_id_take_no_other_text_along(spark):
+    near, french, other = ENGLISH * 40 + "today", FRENCH * 3, PASSAGE
+    rows = [(1, ENGLISH * 40), (None, near), (None, french), (2, near), (2, other), (None, "9 8 7 6 5"), (None, "9  8 7 6 5")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert {(1, ENGLISH * 40), (None, french), (2, other)} < set(kept)
+    assert len(kept) == 4 and sum(t.startswith("9") for _, t in kept) == 1
+
+
 def test_bk_tree_links_connect_what_distance_connects():
     rng = np.random.default_rng(3)
     values = {int(v) for v in rng.integers(0, 2**62, 30)}
