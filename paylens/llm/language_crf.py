@@ -221,13 +221,13 @@ def predict(docs: DataFrame, field: LanguageField, key: str = "doc_id", text: st
     """(doc_id, lang_pred, score) for every row of `docs`, from its whole text.
 
     lang_pred is the language with the largest share of the text's words by probability, and
-    score that share. A text that is missing or has no letter is `und` with score 0, and so
-    is every text if nothing was learned.
+    score that share. A text that is missing or has no letter is `und` with score 0. If nothing
+    was learned, all other texts are `und` without a score.
     """
 
     def labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[str, float]] = []
+            out: list[tuple[str, float | None]] = []
             waiting: list[bytes] = []
             size = 0
             for i, (value, has_letter) in enumerate(zip(batch.column(1), batch.column(2)), 1):
@@ -247,11 +247,13 @@ def predict(docs: DataFrame, field: LanguageField, key: str = "doc_id", text: st
     return keyed.mapInArrow(labelled, "doc_id long, lang_pred string, score double")
 
 
-def text_languages(field: LanguageField, texts: list[bytes]) -> list[tuple[str, float]]:
+def text_languages(field: LanguageField, texts: list[bytes]) -> list[tuple[str, float | None]]:
     """The main language of each text of words joined by spaces, and its share of the words."""
+    if not field.languages:
+        return [(UNDETERMINED, None if t else 0.0) for t in texts]
     out = [(UNDETERMINED, 0.0)] * len(texts)
     full = [i for i, t in enumerate(texts) if t]
-    if not full or not field.languages:
+    if not full:
         return out
     counts = np.array([texts[i].count(b" ") + 1 for i in full])
     starts = np.cumsum(counts) - counts
@@ -267,10 +269,11 @@ def train_on(docs: DataFrame, key: str = "doc_id", text: str = "text", language:
 
 
 def drop_undetermined(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
-    """`docs` without the texts that have no language; all columns stay as they are.
+    """`docs` without the texts that have no language because they have no letters; all columns stay as they are.
 
-    Rows are judged by their text alone, so rows that share an id may fare differently.
+    Rows are judged by their text alone, so rows that share an id may fare differently. Texts
+    whose language cannot be told, as nothing was learned, stay.
     """
     found = predict(docs.select(F.xxhash64(text).alias("content"), text), train_on(docs, key, text, language), "content", text)
-    rejected = stored(found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct(), "rejected-texts")
+    rejected = stored(found.where((F.col("lang_pred") == UNDETERMINED) & (F.col("score") == 0)).select("doc_id").distinct(), "rejected-texts")
     return docs.join(rejected, F.xxhash64(docs[text]) == rejected["doc_id"], "left_anti")

@@ -217,6 +217,12 @@ def test_languages(spark, docs, no_docs):
     assert {r.lang_pred for r in language_crf.predict(docs, untrained).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_was_learned(docs):
+    unlabelled = docs.drop("lang").selectExpr("*", "string(null) AS lang")
+    kept = {r.doc_id for r in language_crf.drop_undetermined(unlabelled).collect()}
+    assert kept == {k for k, t in ALL if re.search(r"[^\W\d_]", t or "")}
+
+
 def test_language_model(docs, no_docs):
     tokens = {k: [*(t or "").encode().lower().split(), None] for k, t in ALL}
     counts = Counter(t for w in tokens.values() for t in w)
