@@ -69,9 +69,25 @@ def exact_duplicates(
     )
 
 
+def drop_copies(docs: DataFrame, key: Column, content: Column, copies: DataFrame) -> DataFrame:
+    """`docs` without those that `copies` (doc_id, content, kept) marks as not kept, and with each other one once.
+
+    `key` and `content` are the columns of `docs` that tell which document a row holds.
+    """
+    marked = copies.groupBy("doc_id", "content").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    marked = stored(marked.where("n > 1 OR NOT kept"), "dropped-copies")
+    left = docs.join(marked, key.eqNullSafe(marked["doc_id"]) & (content == marked["content"]), "left_anti")
+    repeated = marked.where("kept").select("doc_id", "content")
+    if repeated.isEmpty():
+        return left
+    same = key.eqNullSafe(repeated["doc_id"]) & (content == repeated["content"])
+    parts = [" ".join([name, *docs.columns]) for name in ("id", "content")]  # no column has such a name
+    again = docs.join(repeated, same, "left_semi").withColumns(dict(zip(parts, (key, content))))
+    return left.union(again.dropDuplicates(parts).drop(*parts))
+
+
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with, of equal texts, only the row with the smallest id; all columns stay as they are."""
-    dropped = exact_duplicates(docs, key, text).where("not kept").select("doc_id", "text_sha256").distinct()
-    dropped = stored(dropped, "dropped-copies")
-    same = docs[key].eqNullSafe(dropped["doc_id"]) & (F.sha2(normalised(docs[text]), 256) == dropped["text_sha256"])
-    return docs.join(dropped, same, "left_anti")
+    """`docs` with, of equal texts, only one row, with the smallest id; all columns stay as they are."""
+    copies = exact_duplicates(docs, key, text).where("group_size > 1")
+    copies = copies.select("doc_id", F.col("text_sha256").alias("content"), "kept")
+    return drop_copies(docs, docs[key], F.sha2(normalised(docs[text]), 256), copies)

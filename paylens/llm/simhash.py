@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.llm.exact_dedup import drop_copies
 from paylens.llm.storage import stored
 from paylens.operators.graph import connected_components
 
@@ -208,7 +209,5 @@ def drop_near_duplicates(
     content = F.unhex(F.md5(F.coalesce(docs[text].cast("string"), F.lit(""))))
     of_docs = stored(fingerprints(docs, shingle_words, key, text, content), "fingerprints")
     document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")
-    found = _with_first(of_docs, document, radius)
-    dropped = stored(found.where(~document.eqNullSafe(F.col("component_id"))).select("doc_id", "content").distinct(), "dropped-near-copies")
-    same = docs[key].eqNullSafe(dropped["doc_id"]) & (content == dropped["content"])
-    return docs.join(dropped, same, "left_anti")
+    kept = document.eqNullSafe(F.col("component_id")).alias("kept")
+    return drop_copies(docs, docs[key], content, _with_first(of_docs, document, radius).select("doc_id", "content", kept))

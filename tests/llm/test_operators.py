@@ -132,6 +132,13 @@ def test_exact_duplicates(docs, no_docs, weak):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
 
 
+def test_a_table_loaded_twice_leaves_each_text_once(docs):
+    twice = docs.union(docs)
+    once = exact_dedup.drop_exact_duplicates(docs)
+    assert rows_of(exact_dedup.drop_exact_duplicates(twice)) == rows_of(once)
+    assert rows_of(simhash.drop_near_duplicates(twice)) == rows_of(simhash.drop_near_duplicates(docs))
+
+
 def test_near_duplicates(docs, no_docs):
     prints = {}
     for k, t in ALL:
