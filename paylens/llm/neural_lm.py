@@ -1,17 +1,20 @@
 """Score texts with a log-bilinear neural language model trained by noise-contrastive estimation.
 
-The network predicts the class of a token from the classes of the two before it:
-each common word is a class, other words share classes by their ending. Class
-triples counted over the whole training corpus hold all that the network can learn
-from, so it is fitted to these counts, and one matrix product over all contexts
-then gives every normalised class probability. Within its class, a token has the
-probability of its smoothed count.
+The network predicts a token from vectors of the two before it. Common words have
+vectors of their own, as context and as target, and the larger the vocabulary, the
+more of them; rarer words share vectors by their ending. These items are dealt into
+classes, and the probability of an item is that of its class times its own within the
+class, both normalised exactly. Words that share an item have the probability of their
+smoothed counts in it. Training reads the counts of all item triples of the corpus
+in tasks, each of which improves a copy of the network; the copies are then averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -26,10 +29,13 @@ from paylens.llm.storage import stored
 #: The token after the last word of each text; no word is empty.
 END = b""
 
-#: Classes: one for every other word, then common words, then common endings.
-WORD_CLASSES = 64
-ENDING_CLASSES = 31
-CLASSES = 1 + WORD_CLASSES + ENDING_CLASSES
+#: So many words have vectors of their own, and so many more for the vocabulary's size to the power of 2/3.
+OWN_WORDS = 1_000
+OWN_GROWTH = 2
+
+#: Three item numbers fit into one long.
+MOST_ITEMS = 2_000_000
+
 ENDING_BYTES = 3
 
 #: The commonest words, whose counts every task has; the counts of others are joined.
@@ -37,8 +43,13 @@ COMMON_WORDS = 100_000
 
 DIMENSIONS = 24
 NOISE_SAMPLES = 20
-STEPS = 200
-STEP_SIZE = 0.05
+STEP_SIZE = 0.2
+
+#: How often the copies are averaged, triples per step, steps between reads, and rows of the network sent together.
+ROUNDS = 2
+TRIPLES_PER_STEP = 4096
+STEPS = 50
+ROWS_SENT = 4096
 
 SHARD_TOKENS = 500_000
 
@@ -62,31 +73,104 @@ def token_shards(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tup
 
 @dataclass
 class Lexicon:
-    """What every task knows of the vocabulary: the commonest words and the classes of all others."""
+    """What every task knows of the vocabulary: the commonest words and the items of all others."""
 
     words: dict[bytes, int]  #: Common word -> its place in the two arrays.
-    classes: np.ndarray
+    items: np.ndarray
     log_counts: np.ndarray  #: log10(count + 1)
     endings: dict[bytes, int]
 
     def look_up(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all tokens of some texts: place among the common words or -1, class, and start of each text."""
+        """For all tokens of some texts: place among the common words or -1, item, and start of each text."""
         size = sum(map(len, texts))
         tokens = [t for text in texts for t in text]
         places = np.fromiter(map(self.words.get, tokens, repeat(-1)), np.int64, size)
-        classes = self.classes[places] if len(self.classes) else np.zeros(size, np.int64)
+        items = self.items[places] if len(self.items) else np.zeros(size, np.int64)
         other = np.flatnonzero(places < 0)
-        classes[other] = [self.endings.get(tokens[i][-ENDING_BYTES:], 0) for i in other.tolist()]
-        return places, classes, np.cumsum([0, *map(len, texts[:-1])])
+        items[other] = [self.endings.get(tokens[i][-ENDING_BYTES:], 0) for i in other.tolist()]
+        return places, items, np.cumsum([0, *map(len, texts[:-1])])
 
-    def contexts(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Number of the pair of classes before each token; texts begin as if after two ends."""
-        end = self.classes[self.words[END]] if END in self.words else 0
-        one, two = np.append(end, classes[:-1]), np.append([end, end], classes[:-2])[: len(classes)]
+    def contexts(self, items: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items two tokens and one token before each; texts begin as if after two ends."""
+        end = self.items[self.words[END]] if END in self.words else 0
+        one, two = np.append(end, items[:-1]), np.append([end, end], items[:-2])[: len(items)]
         one[starts] = two[starts] = end
         second = starts + 1
-        two[second[second < len(classes)]] = end
-        return two * CLASSES + one
+        two[second[second < len(items)]] = end
+        return two, one
+
+
+class Network:
+    """Vectors, each with a bias, in one table: items two tokens back, one token back, as target, and classes."""
+
+    def __init__(self, sizes: np.ndarray, seed: int = 5):
+        """`sizes` are the smoothed token counts of all items."""
+        self.items = len(sizes)
+        self.width = math.ceil(self.items**0.5)  # items of a class
+        self.classes = -(-self.items // self.width)
+        self.target = 2 * self.items
+        self.group = self.target + self.items
+        self.rows = np.random.default_rng(seed).normal(0, 0.1, (self.group + self.classes, DIMENSIONS + 1)).astype(np.float32)
+        self.rows[: self.target, -1] = 0
+        by_class = np.add.reduceat(sizes, np.arange(0, self.items, self.width))
+        self.rows[self.target : self.group, -1] = np.log(sizes / np.repeat(by_class, self.width)[: self.items])
+        self.rows[self.group :, -1] = np.log(by_class / by_class.sum())
+        self.log_noise = self.rows[self.target :, -1] + np.float32(np.log(NOISE_SAMPLES))
+
+    def predicted(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """What contexts say of the next token; the last column meets the biases."""
+        out = self.rows[far] + self.rows[self.items + near]
+        out[:, -1] = 1
+        return out
+
+    def choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
+        """Tokens, the table's rows they choose among, and their choice: first of classes, then within each class."""
+        classes = targets // self.width
+        for at in range(0, len(targets), TRIPLES_PER_STEP):
+            yield slice(at, at + TRIPLES_PER_STEP), slice(self.group, len(self.rows)), classes[at : at + TRIPLES_PER_STEP]
+        order = np.argsort(classes, kind="stable")
+        for tokens in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1) if len(order) else []:
+            first = int(classes[tokens[0]]) * self.width
+            rows = slice(self.target + first, self.target + min(first + self.width, self.items))
+            for at in range(0, len(tokens), TRIPLES_PER_STEP):
+                part = tokens[at : at + TRIPLES_PER_STEP]
+                yield part, rows, targets[part] - first
+
+    def log_probabilities(self, far: np.ndarray, near: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """log10 P(item | two items before), normalised over all items."""
+        predicted, total = self.predicted(far, near), np.zeros(len(targets))
+        for tokens, rows, chosen in self.choices(targets):
+            score = predicted[tokens] @ self.rows[rows].T
+            score -= score.max(axis=1, keepdims=True)
+            total[tokens] += score[np.arange(len(chosen)), chosen] - np.log(np.exp(score).sum(axis=1))
+        return total / np.log(10)
+
+    def learn(self, far: np.ndarray, near: np.ndarray, targets: np.ndarray, n: np.ndarray, squares: np.ndarray, weights: np.ndarray) -> None:
+        """One step of noise-contrastive estimation on counted triples, over all noise instead of draws from it.
+
+        `squares` sums each value's squared gradients, `weights` the tokens that each row learned from.
+        """
+        predicted = self.predicted(far, near)
+        back = np.zeros_like(predicted)
+        changes = []
+        for tokens, rows, chosen in self.choices(targets):
+            noise = self.log_noise[rows.start - self.target : rows.stop - self.target]
+            real = 1 / (1 + np.exp(np.clip(noise - predicted[tokens] @ self.rows[rows].T, -50, 50)))  # chance of data, not noise
+            error = -real * np.exp(noise)
+            at = np.arange(len(chosen)), chosen
+            error[at] += 1 - real[at]
+            error *= n[tokens, None]
+            back[tokens] += error @ self.rows[rows]
+            changes.append((rows, error.T @ predicted[tokens], n[tokens].sum()))
+        back[:, -1] = 0
+        for items, start in ((far, 0), (near, self.items)):
+            order = np.argsort(items, kind="stable")
+            first = np.flatnonzero(np.diff(items[order], prepend=-1))
+            changes.append((items[order][first] + start, np.add.reduceat(back[order], first), np.add.reduceat(n[order], first)))
+        for rows, gradient, seen in changes:
+            squares[rows] += gradient**2
+            self.rows[rows] += STEP_SIZE * gradient / np.sqrt(squares[rows])
+            weights[rows] += seen
 
 
 @dataclass
@@ -95,8 +179,8 @@ class LanguageModel:
 
     counts: DataFrame
     lexicon: Broadcast
-    log_class: Broadcast  #: log10 probability of each class after each pair of classes.
-    log_class_size: np.ndarray  #: log10 of the smoothed token count of each class.
+    network: Broadcast
+    log_item_size: np.ndarray  #: log10 of the smoothed token count of each item.
     tokens: int
     distinct: int
 
@@ -115,86 +199,89 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_classes(triples: np.ndarray, seed: int = 5) -> np.ndarray:
-    """log10 P(class | two classes before), for all contexts, by a log-bilinear network.
-
-    `triples` counts (context, class). The loss is that of noise-contrastive estimation with
-    class frequencies as noise, taken over the counts themselves instead of over draws from them.
-    """
-    rng = np.random.default_rng(seed)
-    noise = (triples.sum(axis=0) + 1) / (triples.sum() + CLASSES)
-    first, second = np.divmod(np.arange(CLASSES**2), CLASSES)
-    contexts = triples.sum(axis=1)
-    seen = np.flatnonzero(contexts)
-    data = triples[seen] / max(1, contexts.sum())
-    noisy = NOISE_SAMPLES * contexts[seen, None] / max(1, contexts.sum()) * noise
-    values = {
-        "far": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),  # representation of a class two tokens back
-        "near": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),
-        "target": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),
-        "bias": np.log(noise),
-    }
-    mean, square = ({k: np.zeros_like(v) for k, v in values.items()} for _ in range(2))
-    for step in range(1, STEPS + 1 if len(seen) else 1):
-        predicted = values["far"][first[seen]] + values["near"][second[seen]]
-        score = predicted @ values["target"].T + values["bias"]
-        real = 1 / (1 + np.exp(np.log(NOISE_SAMPLES * noise) - score))  # chance that a class is data, not noise
-        error = data * (1 - real) - noisy * real
-        back = error @ values["target"]
-        gradients = {
-            "far": np.stack([np.bincount(first[seen], column, CLASSES) for column in back.T], axis=1),
-            "near": np.stack([np.bincount(second[seen], column, CLASSES) for column in back.T], axis=1),
-            "target": error.T @ predicted,
-            "bias": error.sum(axis=0),
-        }
-        for name, gradient in gradients.items():  # Adam
-            mean[name] = 0.9 * mean[name] + 0.1 * gradient
-            square[name] = 0.99 * square[name] + 0.01 * gradient**2
-            rate = STEP_SIZE * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            values[name] = values[name] + rate * mean[name] / (np.sqrt(square[name]) + 1e-10)
-    score = (values["far"][first] + values["near"][second]) @ values["target"].T + values["bias"]
-    score -= score.max(axis=1, keepdims=True)
-    return ((score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+def fit(triples: DataFrame, network: Network) -> Network:
+    """Train on a stored table (triple, n): tasks improve copies of the network, which are averaged row by row."""
+    context = triples.sparkSession.sparkContext
+    for _ in range(ROUNDS):
+        shared = context.broadcast(network)
+
+        def improved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = copy(shared.value)
+            own.rows = own.rows.copy()
+            squares, weights = np.ones_like(own.rows), np.zeros(len(own.rows), np.float32)
+            rng = np.random.default_rng(5)
+
+            def learn(held: list[pa.RecordBatch], passes: int) -> None:
+                triple, n = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1))
+                for _ in range(passes):
+                    for part in np.array_split(rng.permutation(len(n)), -(-len(n) // TRIPLES_PER_STEP)):
+                        before, target = np.divmod(triple[part], own.items)
+                        own.learn(*np.divmod(before, own.items), target, n[part].astype(np.float32), squares, weights)
+
+            held, size, pieces = [], 0, 0
+            for batch in batches:
+                held.append(batch)
+                size += batch.num_rows
+                if size >= STEPS * TRIPLES_PER_STEP:
+                    learn(held, 1)
+                    held, size, pieces = [], 0, pieces + 1
+            if size:  # few triples are read several times
+                learn(held, 1 if pieces else max(1, STEPS * TRIPLES_PER_STEP // max(size, TRIPLES_PER_STEP)))
+            moved = np.column_stack([(own.rows - shared.value.rows) * weights[:, None], weights])
+            for at in range(0, len(moved) if weights.any() else 0, ROWS_SENT):
+                yield pa.record_batch([pa.array([at]), pa.array([moved[at : at + ROWS_SENT].tobytes()], pa.binary())], names=["start", "moved"])
+
+        def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for start, moved in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    sums[start] = sums.get(start, 0) + np.frombuffer(moved.as_buffer(), np.float32)
+            values = pa.array([v.astype(np.float32).tobytes() for v in sums.values()], pa.binary())
+            yield pa.record_batch([pa.array(sums.keys(), pa.int64()), values], names=["start", "moved"])
+
+        columns = "start long, moved binary"
+        network = copy(network)
+        network.rows = network.rows.copy()
+        for row in triples.mapInArrow(improved, columns).repartition("start").mapInArrow(summed, columns).collect():
+            moved = np.frombuffer(row.moved, np.float32).reshape(-1, DIMENSIONS + 2)
+            network.rows[row.start : row.start + len(moved)] += moved[:, :-1] / np.maximum(moved[:, -1:], 1)
+        shared.unpersist()
+    return network
 
 
 def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Learn from all texts of `docs`. A missing text is empty, and still ends once."""
     context = docs.sparkSession.sparkContext
     counts = stored(count_words(docs, text), "word-counts")
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
-    own = {bytes(r.word): i for i, r in enumerate(common[:WORD_CLASSES], 1)}
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    own = min(total[1], OWN_WORDS + int(OWN_GROWTH * total[1] ** (2 / 3)), MOST_ITEMS * 3 // 4)
+    common = counts.orderBy(F.desc("n"), "word").limit(max(COMMON_WORDS, own)).collect()
     ending = F.expr(f"substring(word, -least({ENDING_BYTES}, octet_length(word)), {ENDING_BYTES})")
-    others = counts.where(~F.col("word").isin([bytearray(w) for w in own])) if own else counts
+    last = common[own - 1] if own else None
+    others = counts.where((F.col("n") < last.n) | (F.col("n") == last.n) & (F.col("word") > F.lit(last.word))) if own else counts
     endings = others.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
-    endings = stored(endings, "word-endings")
-    top = endings.orderBy(F.desc("n"), "ending").limit(ENDING_CLASSES).collect()
-    by_ending = {bytes(r.ending): i for i, r in enumerate(top, 1 + WORD_CLASSES)}
+    top = endings.orderBy(F.desc("n"), "ending").limit(1 + own // 4).collect()
+    by_ending = {bytes(r.ending): i for i, r in enumerate(top, 1 + own)}
     words = [bytes(r.word) for r in common]
-    lexicon = Lexicon(
-        {w: i for i, w in enumerate(words)},
-        np.array([own.get(w) or by_ending.get(w[-ENDING_BYTES:], 0) for w in words], np.int64),
-        np.log10([r.n + 1 for r in common]),
-        by_ending,
-    )
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    sizes = np.ones(CLASSES)  # one more for a token that training never saw
-    sizes[1 : len(own) + 1] += [r.n + 1 for r in common[: len(own)]]
-    sizes[1 + WORD_CLASSES : 1 + WORD_CLASSES + len(top)] += [r.n + r.words for r in top]
-    sizes[0] += total[0] + total[1] - (sizes[1:] - 1).sum()
+    items = [*range(1, own + 1), *(by_ending.get(w[-ENDING_BYTES:], 0) for w in words[own:])]
+    lexicon = Lexicon({w: i for i, w in enumerate(words)}, np.array(items, np.int64), np.log10([r.n + 1 for r in common]), by_ending)
+    # An item of several words has room for one more, which training never saw.
+    sizes = np.array([1, *(r.n + 1 for r in common[:own]), *(r.n + r.words + 1 for r in top)], float)
+    sizes[0] += total[0] + total[1] - sizes[1:].sum() + len(top)
     known = context.broadcast(lexicon)
+    n_items = len(sizes)
 
     def triples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in token_shards(batches, 0):
-            _, classes, starts = known.value.look_up(texts)
-            codes, n = np.unique(known.value.contexts(classes, starts) * CLASSES + classes, return_counts=True)
+            _, targets, starts = known.value.look_up(texts)
+            far, near = known.value.contexts(targets, starts)
+            codes, n = np.unique((far * n_items + near) * n_items + targets, return_counts=True)
             yield pa.record_batch([pa.array(codes), pa.array(n)], names=["triple", "n"])
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(triples, "triple long, n long")
-    table = counted.groupBy("triple").agg(F.sum("n").alias("n")).toArrow()  # at most CLASSES ** 3 rows
-    cells = np.zeros(CLASSES**3)
-    cells[table.column("triple").to_numpy()] = table.column("n").to_numpy()
-    log_class = context.broadcast(fit_classes(cells.reshape(-1, CLASSES)))
-    return LanguageModel(counts, known, log_class, np.log10(sizes), int(total[0]), int(total[1]))
+    counted = stored(counted.groupBy("triple").agg(F.sum("n").alias("n")), "item-triples")
+    network = context.broadcast(fit(counted, Network(sizes)))
+    return LanguageModel(counts, known, network, np.log10(sizes), int(total[0]), int(total[1]))
 
 
 def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,12 +291,12 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
     of a unigram model, (c + 1) / (N + V + 1) for each token. n_known counts tokens that
     training saw. A missing text is empty.
     """
-    lexicon, log_class, log_size = model.lexicon, model.log_class, model.log_class_size
+    lexicon, network, log_size = model.lexicon, model.network, model.log_item_size
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in token_shards(batches, 1):
-            places, classes, starts = lexicon.value.look_up(texts)
-            by_class = log_class.value[lexicon.value.contexts(classes, starts), classes] - log_size[classes]
+            places, items, starts = lexicon.value.look_up(texts)
+            by_item = network.value.log_probabilities(*lexicon.value.contexts(items, starts), items) - log_size[items]
             common = places >= 0
             log_count = np.where(common, lexicon.value.log_counts[places], 0.0) if common.any() else np.zeros(len(places))
             ends = np.append(starts[1:], len(places))
@@ -220,14 +307,14 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
                     pa.array(ends - starts),
                     pa.array(np.add.reduceat(common.astype(np.int64), starts)),
                     pa.array(np.add.reduceat(log_count, starts)),
-                    pa.array(np.add.reduceat(by_class.astype(np.float64), starts)),
+                    pa.array(np.add.reduceat(by_item, starts)),
                     pa.array(rare, pa.list_(pa.binary())),
                 ],
-                names=["doc_id", "n_tokens", "n_common", "log_common", "by_class", "rare"],
+                names=["doc_id", "n_tokens", "n_common", "log_common", "by_item", "rare"],
             )
 
     keyed = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    columns = "doc_id long, n_tokens long, n_common long, log_common double, by_class double, rare array<binary>"
+    columns = "doc_id long, n_tokens long, n_common long, log_common double, by_item double, rare array<binary>"
     texts = stored(keyed.mapInArrow(scored, columns).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     found = texts.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
     found = found.groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
@@ -238,5 +325,5 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (log_count - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
-        (log_count + F.col("by_class")).alias("score"),
+        (log_count + F.col("by_item")).alias("score"),
     )

@@ -239,11 +239,21 @@ def test_language_model(docs, no_docs):
         assert (n, known, train) == (len(tokens[k]), len(tokens[k]), total)
         assert base == pytest.approx(sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in tokens[k]))
         assert score < 0
-    assert np.allclose((10.0 ** model.log_class.value.astype(float)).sum(axis=1), 1, atol=1e-3)
+    network = model.network.value
+    far, near, targets = (x.ravel() for x in np.indices((3, 4, network.items)))
+    assert np.allclose((10.0 ** network.log_probabilities(far, near, targets)).reshape(12, -1).sum(axis=1), 1, atol=1e-3)
     unseen = neural_lm.score(docs, neural_lm.train(no_docs)).collect()
     assert len(unseen) == len(ALL) and all(r.n_known == 0 for r in unseen)
 
 
+def test_language_model_learns_what_follows_each_of_many_words(spark):
+    pairs = [f"{i}key {i}end" for i in range(300)]
+    rng = np.random.default_rng(4)
+    texts = spark.createDataFrame([(i, " ".join(rng.permutation(pairs))) for i in range(40)], "doc_id long, text string")
+    for row in neural_lm.score(texts, neural_lm.train(texts)).collect():
+        assert row.score > 0.75 * row.base_score
+
+
 def test_archives(spark):
     # Invented pages, some of which hold what looks like an archive record.
     record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
