@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import decontamination, exact_dedup, language_crf, neural_lm, repeated_passages, simhash, token_lengths, token_store, trie_bpe, warc
+from paylens.llm import (
+    decontamination,
+    exact_dedup,
+    language_crf,
+    neural_lm,
+    quality_rules,
+    repeated_passages,
+    simhash,
+    token_lengths,
+    token_store,
+    trie_bpe,
+    vector_codes,
+    warc,
+)
 from paylens.llm.splits import held_out
 from paylens.llm.storage import read_table, stored
 from paylens.llm.text_pieces import read_tokenizer
@@ -81,3 +94,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.page_records(warc.read_archives(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of each document and whether the rules keep it."""
+    return quality_rules.judged(read_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code in 8 parts of 16 entries, its error, and a digest of the codebooks."""
+    codes = vector_codes.compress(read_table(spark, data_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    numbers = ",".join(map(str, codes.codebooks.ravel().tolist()))
+    return codes.vectors.withColumn("codebooks_sha256", F.sha2(F.lit(numbers), 256))
