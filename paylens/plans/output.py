@@ -30,12 +30,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """Write `df` as Parquet into a folder that does not exist yet and read it back."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` into a new shared folder and read it back.
 
     A join to the result meets a plain scan instead of an aggregate, so adaptive execution
     knows its size and can split the other side's hot keys across tasks.
     """
-    folder = new_run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return written(df, new_run_dir(df.sparkSession, name))
