@@ -3,8 +3,8 @@
 Features come from the payment itself (amount size and sign, hour, weekday,
 promotion use) and from its context: the buyer-seller pair's and the buyer's
 activity, and whether a blacklisted company is involved. Context features are
-per-key aggregates joined back to the payments, so a hot key never lands in
-one task. Training and scoring run on Spark MLlib, distributed over the data.
+per-key aggregates, stored and then joined back to the payments, so that Spark
+splits the payments of a hot key across tasks. Training and scoring run on Spark MLlib, distributed over the data.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def payment_features(tx: DataFrame, companies: DataFrame) -> DataFrame:
     )
     joined = (
         with_blacklist_flag(tx, companies, "_bad")
-        .join(pair, ["buyer_id", "seller_id"], "left")
-        .join(buyer, "buyer_id", "left")
+        .join(stored(pair, "pair-activity"), ["buyer_id", "seller_id"], "left")
+        .join(stored(buyer, "buyer-activity"), "buyer_id", "left")
     )
     hour = F.coalesce(F.hour(TS).cast("double"), F.lit(12.0))
     return joined.select(

@@ -60,6 +60,7 @@ def with_cohort_month(tx: DataFrame) -> DataFrame:
 def with_known_cohort(tx: DataFrame) -> DataFrame:
     """Payments whose buyer has a cohort, plus cohort_month; the others are left out."""
     firsts = first_transactions(_known(tx).select("buyer_id", TS)).where(F.col(FIRST).isNotNull())
+    firsts = stored(firsts, "first-times")
     cohorts = firsts.select("buyer_id", dates.month_bucket(FIRST).alias("cohort_month"))
     return tx.join(cohorts, "buyer_id", "inner").select(*tx.columns, "cohort_month")
 
@@ -112,14 +113,15 @@ def late_transactions(tx: DataFrame, months: int = 3) -> DataFrame:
 
 
 def late_flagged_activity(tx: DataFrame, months: int = 3) -> DataFrame:
-    """Per buyer with late payments: late id count and late flagged count (0 stays)."""
-    return (
-        late_transactions(tx, months)
-        .groupBy("buyer_id")
-        .agg(
-            F.count("dpt_id").alias("total_transactions"),
-            F.sum(is_flagged()).cast("bigint").alias("flagged_transactions"),
-        )
+    """Per buyer with late payments: late id count and late flagged count (0 stays).
+
+    The late payments are stored first: counting right after the join would need all payments
+    of a buyer in one task, while counts of what is stored start in every task that reads it.
+    """
+    late = late_transactions(tx.select("buyer_id", TS, "dpt_id", is_flagged().alias("flagged")), months)
+    late = stored(late.select("buyer_id", F.col("dpt_id").isNotNull().alias("has_id"), "flagged"), "late-payments")
+    return late.groupBy("buyer_id").agg(
+        F.count_if("has_id").alias("total_transactions"), F.sum("flagged").cast("bigint").alias("flagged_transactions")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.flags import is_burst, is_flagged
+from paylens.plans.output import stored
 
 PAIR = ["buyer_id", "seller_id"]
 
@@ -44,8 +45,11 @@ def mark_blacklisted(df: DataFrame, companies: DataFrame, name: str = "involves_
 
 
 def with_blacklist_flag(tx: DataFrame, companies: DataFrame, name: str = "involves_blacklisted_user") -> DataFrame:
-    """Every payment plus `name` (default involves_blacklisted_user)."""
-    return mark_blacklisted(tx, companies, name)
+    """Every payment plus `name` (default involves_blacklisted_user).
+
+    The blacklisted ids are stored first, so that Spark knows their size before it shuffles payments.
+    """
+    return _mark(tx, stored(blacklisted_ids(companies), "blacklisted-companies"), name)
 
 
 def pair_relationships(tx: DataFrame, companies: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paylens.schema import PAYMENTS
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 WRITE_OPTIONS = {
@@ -48,6 +50,13 @@ READ_OPTIONS = {
 }
 
 
+# Words that stand for a missing value in transaction files, as whole fields; an empty field is missing too.
+MISSING_WORDS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] | None = None) -> str:
     """Write df as a CSV folder with one header line per part and no index column.
 
@@ -92,14 +101,23 @@ def read_csv_by_header(
 ) -> DataFrame:
     """Read a headed CSV folder, binding declared columns by header name and casting them.
 
-    Fields that hold one of `missing_values` as a whole are null, in text columns too.
+    Fields that hold one of `missing_values` as a whole are null, in text columns too,
+    whether quoted or not; with an empty text among them, so are quoted empty fields.
     """
     raw = read_csv_text(spark, path)
     missing = [f.name for f in struct.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
+    words = [EMPTY_TEXT_MARK if word == "" else word for word in missing_values]
+
     def field(name: str) -> Column:
         text = F.col(f"`{name}`")
-        return F.when(~text.isin(list(missing_values)), text) if missing_values else text
+        return F.when(~text.isin(words), text) if words else text
 
     return raw.select([cast_text(field(f.name), f.dataType).alias(f.name) for f in struct.fields])
+
+
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Payments from a headed CSV folder, with every word for a missing value as null, so that
+    an absent promotion never counts as used."""
+    return read_csv_by_header(spark, path, PAYMENTS, MISSING_WORDS)

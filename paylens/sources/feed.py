@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.plans.output import stored
 from paylens.schema import FEED_PAYMENT_COLUMNS, PAYMENTS
 
 # Spellings of a missing value in the export files.
@@ -108,7 +109,7 @@ def check_feed(feed: DataFrame) -> DataFrame:
     data = feed.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != "")).withColumn(
         "_fields", raw_fields(F.col("line"))
     )
-    joined = data.join(headers, "source_file", "left")
+    joined = data.join(stored(headers, "feed-headers"), "source_file", "left")
 
     typed: dict[str, Column] = {}
     failures: list[Column] = []

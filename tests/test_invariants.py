@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.functions.flags import is_flagged
-from paylens.operators import cohorts, graph, network, promotions
+from paylens.operators import blacklist_history, classifier, cohorts, graph, network, payment_checks, promotions
 from paylens.plans import cohort_plans as cp
 from paylens.plans import network_plans as np_
 from paylens.sources.tables import read_companies, read_payments
@@ -129,24 +129,58 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "IsNotNull(buyer_id)" in scan
 
 
-def test_hot_buyer_is_split(spark, sf001):
-    """With broadcasts off and low thresholds, the join to first times splits the hot buyer's payments."""
+HOT_KEYS = {
+    "with_first_transaction": lambda tx, _: cohorts.with_first_transaction(tx),
+    "with_cohort_month": lambda tx, _: cohorts.with_cohort_month(tx),
+    "late_transactions": lambda tx, _: cohorts.late_transactions(tx),
+    "promoted_transactions": lambda tx, _: promotions.promoted_transactions(tx),
+    "with_blacklist_flag": network.with_blacklist_flag,
+    "payment_features": classifier.payment_features,
+    "failing_payments": payment_checks.failing_payments,
+}
+
+
+@pytest.fixture
+def low_thresholds(spark):
+    """Joins without broadcasts in which Spark takes small partitions for skewed ones."""
     low = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.01",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.files.maxPartitionBytes": "64k",
     }
     before = {k: spark.conf.get(k, None) for k in low}
-    try:
-        for k, v in low.items():
-            spark.conf.set(k, v)
-        # A partition is split by the tasks that wrote it, so the payments come from several.
-        marked = cohorts.with_cohort_month(read_payments(spark, sf001).repartition(16))
-        marked.collect()
-        assert "skew=true" in marked._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", HOT_KEYS)
+def test_hot_key_is_split(spark, sf001, low_thresholds, name):
+    """A join of payments to what is known of a company splits the payments of a busy one."""
+    tx, companies = read_payments(spark, sf001), read_companies(spark, sf001)
+    # Every third payment goes from one company to another one.
+    hot = F.pmod(F.xxhash64("dpt_id"), F.lit(3)) == 0
+    busy = {role: F.when(hot, F.lit(i).cast("long")).otherwise(F.col(role)) for i, role in enumerate(("buyer_id", "seller_id"), 10**9)}
+    # A partition is split by the tasks that wrote it, so the payments come from several.
+    joined = HOT_KEYS[name](tx.withColumns(busy).repartition(16), companies)
+    joined.collect()
+    assert "skew=true" in _plan(joined)
+
+
+def test_breaches_of_a_company_meet_month_by_month(spark, sf001, low_thresholds):
+    history = blacklist_history.status_history(read_companies(spark, sf001))
+    breaches = blacklist_history.blacklist_breaches(read_payments(spark, sf001), history)
+    joins = [line for line in _plan(breaches).splitlines() if "Join [" in line]
+    assert len(joins) == 2 and all("_id#" in line and "_month#" in line.split("], [")[0] for line in joins)
+
+
+def test_late_payments_are_counted_before_they_meet(spark, sf001, low_thresholds):
+    counted = cohorts.late_flagged_activity(read_payments(spark, sf001).repartition(16))
+    counted.collect()
+    assert "Join" not in _plan(counted) and "partial_sum" in _plan(counted)
