@@ -2,8 +2,8 @@
 
 Payments arrive as files in a landing folder, in arrival (ingested_at) order;
 rows can be days or months late relative to their creation time, and can
-repeat. Each stream keeps one keyed aggregate in the state store and appends
-the changed keys to a KeyedChangeLog. The reports are then derived from the
+repeat. Each stream keeps one keyed aggregate in the state store and puts the
+changed keys into a KeyedTable. The reports are then derived from the
 current aggregate with the same operators as the batch reports, so the final
 result equals the batch result whatever the arrival order: every aggregate here
 (count, sum, min, max) is order-insensitive, and a late row that moves a buyer
@@ -27,7 +27,7 @@ from paylens import schema
 from paylens.functions import dates
 from paylens.functions.flags import is_burst, is_flagged
 from paylens.operators import cohorts, network
-from paylens.streaming.changelog import KeyedChangeLog
+from paylens.streaming.keyed_table import KeyedTable
 
 TS = "transaction_created_datetime"
 
@@ -113,23 +113,23 @@ BUYER_MONTHS = KeyedAggregate(
 
 def keep_current(
     spark: SparkSession, spec: KeyedAggregate, landing_dir: str, table_dir: str, checkpoint_dir: str
-) -> KeyedChangeLog:
+) -> KeyedTable:
     """Run the stream over every file that has landed so far, then stop.
 
     Progress and state live in checkpoint_dir; calling again later continues from
     there, counting each landed row exactly once.
     """
-    log = KeyedChangeLog(table_dir, spec.key, spec.state_struct(spark))
+    table = KeyedTable(table_dir, spec.key, spec.state_struct(spark))
     query = (
         spec.aggregate(payment_stream(spark, landing_dir))
         .writeStream.outputMode("update")
-        .foreachBatch(log.append)
+        .foreachBatch(table.update)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return log
+    return table
 
 
 def first_transactions(current: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from paylens.operators import cohorts, network, pairs
 from paylens.streaming import payments as streams
+from paylens.streaming.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, spark_rows
 from tests.fixture import RAW, companies, payments
 
@@ -52,38 +54,50 @@ def test_pair_streams(spark):
     assert_same_rows(spark_rows(streams.user_connections(current)), spark_rows(network.user_connections(batch)))
 
 
-def test_compaction_keeps_the_current_table(spark):
-    run = tempfile.mkdtemp(prefix="paylens-stream-")
-    landing, table, checkpoint = (os.path.join(run, x) for x in ("landing", "table", "checkpoint"))
-    chunks, everything = _arrivals()
-    covered = None
-    for chunk in chunks:
-        payments(spark, chunk).write.mode("append").parquet(landing)
-        log = streams.keep_current(spark, streams.PAIR_TIMES, landing, table, checkpoint)
-        before = spark_rows(log.current(spark))
-        covered = log.compact(spark)
-        assert log.compacted_upto(spark) == covered
-        assert_same_rows(spark_rows(log.current(spark)), before, "after compaction")
-    assert log.compact(spark) == covered
-    expected = pairs.pair_profile(payments(spark, everything))
-    assert_same_rows(spark_rows(streams.pair_profile(log.current(spark))), spark_rows(expected))
-
-    # A snapshot without its marker stands for a compaction that failed part-way: ignored.
-    log.current(spark).limit(1).write.parquet(os.path.join(table, "_snapshots", "unfinished"))
-    assert log.compacted_upto(spark) == covered
-    assert_same_rows(spark_rows(streams.pair_profile(log.current(spark))), spark_rows(expected))
-
-
-def test_compaction_leaves_a_batch_that_is_still_written(spark):
-    from paylens.streaming.changelog import KeyedChangeLog
-
-    log = KeyedChangeLog(os.path.join(tempfile.mkdtemp(prefix="paylens-log-"), "t"), ["k"], T.StructType.fromDDL("k int, v int"))
-    rows = lambda *r: spark.createDataFrame(list(r), "k int, v int")
-    log.append(rows((1, 1)), 0)
-    assert log.compact(spark) is None
-    log.append(rows((2, 1)), 1)
-    assert log.compact(spark) == 0
-    log.append(rows((2, 1), (3, 1)), 1)  # batch 1 failed part-way and is written again
-    log.append(rows((1, 2)), 2)
-    assert log.compact(spark) == 1
-    assert sorted(map(tuple, log.current(spark).collect())) == [(1, 2), (2, 1), (3, 1)]
+def keyed_table():
+    path = os.path.join(tempfile.mkdtemp(prefix="paylens-table-"), "t")
+    return KeyedTable(path, ["k"], T.StructType.fromDDL("v int, k int, w string"), buckets=4)
+
+
+def changes(spark, *rows):
+    return spark.createDataFrame([(v, k, str(v)) for k, v in rows], "v int, k int, w string")
+
+
+def values(spark, table):
+    return {r.k: r.v for r in table.current(spark).collect()}
+
+
+def test_updates_replace_rows_in_place(spark):
+    table, expected = keyed_table(), {}
+    assert values(spark, table) == {}
+    for batch in [{1: 1, 2: 1, None: 1}, {2: 2, 3: 2}, {}, {None: 3, 4: 3}]:
+        for _ in range(2):  # each one is applied again, as after a failure
+            table.update(changes(spark, *batch.items()))
+        expected |= batch
+        assert values(spark, table) == expected and table.current(spark).count() == len(expected)
+        assert len(table.current(spark).inputFiles()) <= table.buckets
+
+
+def test_update_rewrites_only_its_buckets(spark):
+    table = keyed_table()
+    table.update(changes(spark, *[(k, 0) for k in range(40)]))
+    before = set(table.current(spark).inputFiles())
+    table.update(changes(spark, (7, 1)))
+    after = set(table.current(spark).inputFiles())
+    assert len(before) == len(after) == 4 and len(before & after) == 3
+
+
+def test_unfinished_update_is_not_read(spark, monkeypatch):
+    table = keyed_table()
+    table.update(changes(spark, (1, 1)))
+
+    def stops(*args, **kwargs):
+        raise RuntimeError("stopped before the manifest")
+
+    rows = changes(spark, (1, 2), (2, 2))
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(type(spark), "createDataFrame", stops)
+        table.update(rows)
+    assert values(spark, table) == {1: 1}
+    table.update(rows)
+    assert values(spark, table) == {1: 2, 2: 2}
