@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 HASH_BASE = 0x9E3779B97F4A7C15
 
-#: Powers of the base are kept for texts of up to so many bytes, more for longer ones.
-USUAL_BYTES = 8 << 20
-
 
 def mix(keys: np.ndarray, seed: int) -> np.ndarray:
     """A 64-bit hash of each key (the finaliser of SplitMix64)."""
@@ -20,7 +15,6 @@ def mix(keys: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     out = []
@@ -33,6 +27,6 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch [start, end) of a text; equal bytes have equal hashes wherever they stand."""
-    power, inverse = _powers(1 << max(len(text), USUAL_BYTES - 1).bit_length())
+    power, inverse = _powers(len(text) + 1)
     sums = np.append(np.uint64(0), np.cumsum(np.frombuffer(text, np.uint8) * power[: len(text)]))
     return mix((sums[ends] - sums[starts]) * inverse[starts], 0)
