@@ -72,10 +72,11 @@ def exact_duplicates(
 def drop_copies(docs: DataFrame, key: Column, content: Column, copies: DataFrame) -> DataFrame:
     """`docs` without those that `copies` (doc_id, content, kept) marks as not kept, and with each other one once.
 
-    `key` and `content` are the columns of `docs` that tell which document a row holds.
+    `key` and `content` are the columns of `docs` that tell which document a row holds. Dropped
+    copies grow with the corpus, so they are never broadcast: both sides are dealt out by document.
     """
     marked = copies.groupBy("doc_id", "content").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    marked = stored(marked.where("n > 1 OR NOT kept"), "dropped-copies")
+    marked = stored(marked.where("n > 1 OR NOT kept"), "dropped-copies").hint("merge")
     left = docs.join(marked, key.eqNullSafe(marked["doc_id"]) & (content == marked["content"]), "left_anti")
     repeated = marked.where("kept").select("doc_id", "content")
     if repeated.isEmpty():
