@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.hashing import span_hashes
@@ -22,9 +22,11 @@ from paylens.llm.storage import stored
 
 UNDETERMINED = "und"
 
-#: The classifier learns from at most so many labelled rows, and from so many consecutive words of each.
+#: The classifier learns from about so many labelled rows, equally many of each language, and of
+#: each row from so many consecutive words and bytes.
 TRAINING_ROWS = 2_000
 TRAINING_WORDS = 120
+TRAINING_BYTES = 4_000
 
 #: Words of a training chain; a chain joins pieces of several rows, so that it switches languages.
 CHAIN_WORDS = 48
@@ -37,8 +39,8 @@ STEP_SIZE = 0.2
 #: Rows of each table of feature weights; row 0 stays zero.
 ROWS = 1 << 16
 
-#: Letters of texts worked on together; each takes about 100 bytes of memory on the way.
-SHARD_BYTES = 1 << 19
+#: Letters of texts worked on together times languages; each takes about 25 bytes of memory on the way.
+SHARD_SCORES = 1 << 21
 
 #: ASCII other than letters parts words.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
@@ -90,49 +92,98 @@ class LanguageField:
             total += table[rows]
         return total
 
-    def word_probabilities(self, scores: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-        """Forward-backward over many texts at once: each word's language probabilities given its text.
+    @property
+    def shard_bytes(self) -> int:
+        """Letters of texts worked on together."""
+        return SHARD_SCORES // max(4, len(self.languages))
 
-        The words are cut into equal blocks. Each block's effect on whatever comes before it
-        is a small matrix; a short walk over these matrices gives the state at every block's
-        edges, from which all blocks are then filled in side by side. The result is exact.
-        """
+    def _onward(self, states: np.ndarray, fresh: np.ndarray, backward: bool = False) -> np.ndarray:
+        """States of blocks of words carried over one transition; a new text (`fresh`) forgets the one before."""
+        step = np.exp(self.transitions - self.transitions.max())
+        moved = states @ (step.T if backward else step)
+        moved[fresh] = states[fresh].sum(axis=-1, keepdims=True)
+        return moved
+
+    def _effects(self, evidence: np.ndarray, fresh: np.ndarray, count: int) -> np.ndarray:
+        """What each block makes of any state before it, as one matrix per block. Words after `count` are filling."""
+        effect = np.tile(np.eye(evidence.shape[2]), (len(evidence), 1, 1))
+        filled = count - (len(evidence) - 1) * evidence.shape[1]
+        for t in range(evidence.shape[1]):
+            real = slice(None if t < filled else -1)
+            effect[real] = _scaled(self._onward(effect[real], fresh[real, t]) * evidence[real, t, None, :])
+        return effect
+
+    def _blocks(self, scores: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' evidence for each language and where texts begin, in equal blocks of words."""
         count, size = scores.shape
         length = max(1, int(count**0.5))
         blocks = -(-count // length)
         evidence = np.ones((blocks * length, size))
         evidence[:count] = np.exp(scores - scores.max(axis=1, keepdims=True))
-        evidence = evidence.reshape(blocks, length, size)
         fresh = np.zeros(blocks * length, bool)
         fresh[text_starts] = True
-        fresh[count:] = True  # nor does the filling of the last block tell anything about the words before it
-        fresh = fresh.reshape(blocks, length, 1, 1)
-        step = np.exp(self.transitions - self.transitions.max())
-        moves = [np.where(fresh[:, t], 1.0, step) for t in range(length)]  # a new text forgets the one before
+        return evidence.reshape(blocks, length, size), fresh.reshape(blocks, length)
 
-        def scaled(x: np.ndarray) -> np.ndarray:
-            return x / x.sum(axis=tuple(range(1, x.ndim)), keepdims=True)
+    def word_probabilities(self, scores: np.ndarray, text_starts: np.ndarray, before: np.ndarray | None = None, after: np.ndarray | None = None) -> np.ndarray:
+        """Forward-backward over many texts at once: each word's language probabilities given its text.
 
-        effect = np.broadcast_to(np.eye(size), (blocks, size, size))
-        for t in range(length):
-            effect = scaled(effect @ moves[t] * evidence[:, t, None, :])
-        before, after = np.ones((blocks, size)), np.ones((blocks, size))
+        The words are cut into equal blocks. Each block's effect on whatever comes before it
+        is a small matrix; a short walk over these matrices gives the state at every block's
+        edges, from which all blocks are then filled in side by side. The result is exact.
+        `before` and `after` are the states around the words, where they are a piece of a text.
+        """
+        count, size = scores.shape
+        evidence, fresh = self._blocks(scores, text_starts)
+        blocks, length, _ = evidence.shape
+        effect = self._effects(evidence, fresh, count)
+        starts, ends = np.ones((blocks, size)), np.ones((blocks, size))
+        starts[0] = 1 if before is None else before
+        ends[-1] = 1 if after is None else after
         for b in range(1, blocks):
-            state = before[b - 1] @ effect[b - 1]
-            before[b] = state / state.sum()
-            state = effect[-b] @ after[-b]
-            after[-b - 1] = state / state.sum()
+            starts[b] = _scaled((starts[b - 1] @ effect[b - 1])[None])[0]
+            ends[-b - 1] = _scaled((effect[-b] @ ends[-b])[None])[0]
 
         forward = np.empty((blocks, length, size))
-        state = before
+        state = starts
         for t in range(length):
-            state = scaled((state[:, None, :] @ moves[t])[:, 0] * evidence[:, t])
+            state = _scaled(self._onward(state, fresh[:, t]) * evidence[:, t])
             forward[:, t] = state
-        state = after
+        state = ends
         for t in reversed(range(length)):
             forward[:, t] *= state
-            state = scaled((moves[t] @ (evidence[:, t] * state)[:, :, None])[:, :, 0])
-        return scaled(forward.reshape(-1, size)[:count])
+            real = slice(None if t < count - (blocks - 1) * length else -1)
+            state[real] = _scaled(self._onward(evidence[real, t] * state[real], fresh[real, t], backward=True))
+        return _scaled(forward.reshape(-1, size)[:count])
+
+    def language_totals(self, joined: bytes, piece_bytes: int) -> np.ndarray:
+        """The words of one text in each language, by probability, worked out a piece at a time.
+
+        A first walk finds what each piece makes of the state before it, a second one fills the pieces in.
+        """
+        pieces, at = [], 0
+        while at < len(joined):
+            end = joined.find(b" ", at + piece_bytes)
+            pieces.append(joined[at : end if end >= 0 else len(joined)])
+            at += len(pieces[-1]) + 1
+        effects = []
+        for i, piece in enumerate(pieces):
+            effect = np.eye(len(self.languages))
+            for of_block in self._effects(*self._blocks(self.scores(WordFeatures.of(piece)), np.arange(i == 0)), piece.count(b" ") + 1):
+                effect = _scaled((effect @ of_block)[None])[0]
+            effects.append(effect)
+        before, after = [np.ones(len(self.languages))], [np.ones(len(self.languages))]
+        for left, right in zip(effects[:-1], effects[:0:-1]):
+            before.append(_scaled((before[-1] @ left)[None])[0])
+            after.append(_scaled((right @ after[-1])[None])[0])
+        total = np.zeros(len(self.languages))
+        for i, (piece, start, end) in enumerate(zip(pieces, before, reversed(after))):
+            total += self.word_probabilities(self.scores(WordFeatures.of(piece)), np.arange(i == 0), start, end).sum(axis=0)
+        return total
+
+
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """Each entry of the first axis made to sum to one."""
+    return x / x.sum(axis=tuple(range(1, x.ndim)), keepdims=True)
 
 
 def _training_chains(rows: list[tuple[str, bytes]], languages: list[str], rng) -> tuple[list[bytes], np.ndarray]:
@@ -206,14 +257,21 @@ def _chain_gradient(scores: np.ndarray, transitions: np.ndarray, truth: np.ndarr
 
 
 def training_rows(docs: DataFrame, may_learn: Column, key: str, text: str, language: str) -> list[tuple[str, bytes]]:
-    """A bounded pseudo-random sample of the labelled rows: (language, some of its words)."""
-    labelled = docs.where(may_learn & F.col(language).isNotNull() & F.col(text).isNotNull()).select(key, text, language)
-    chosen = labelled.select(F.col(key).alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(TRAINING_ROWS)
-    words = F.split(F.col(text).cast("string"), " ")
-    first = F.pmod(F.xxhash64(F.col(text)), F.greatest(F.size(words) - TRAINING_WORDS, F.lit(0)) + 1) + 1
-    some = F.array_join(F.slice(words, first.cast("int"), TRAINING_WORDS), " ")
-    sample = labelled.join(F.broadcast(chosen.distinct()), F.col(key) == F.col("chosen"), "left_semi")
-    sample = sample.select(F.col(language).cast("string"), some, F.col(key)).limit(TRAINING_ROWS)
+    """A bounded pseudo-random sample of the labelled rows, as many of each language: (language, some of its words)."""
+    labelled = docs.where(may_learn & F.col(language).isNotNull() & F.col(text).isNotNull())
+    labelled = labelled.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("language"))
+    counts = stored(labelled.groupBy("language").count(), "language-counts")
+    rows_each = -(-TRAINING_ROWS // max(1, counts.count()))
+    # Rows are taken by the hash of their id. Of a common language only the lowest hashes can be among them.
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    near = labelled.select("id", "language").join(F.broadcast(counts), "language").where(place * F.col("count") <= 3 * rows_each)
+    turn = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
+    chosen = near.withColumn("turn", turn).where(F.col("turn") <= rows_each).select("id", "language").distinct()
+    words = F.split("text", r"[\x20\x09-\x0D]+")
+    first = F.pmod(F.xxhash64("text"), F.greatest(F.size(words) - TRAINING_WORDS, F.lit(0)) + 1) + 1
+    some = F.left(F.array_join(F.slice(words, first.cast("int"), TRAINING_WORDS), " "), F.lit(TRAINING_BYTES))
+    sample = labelled.join(F.broadcast(chosen), ["id", "language"], "left_semi")
+    sample = sample.select("language", some, "id").limit(2 * TRAINING_ROWS)  # ids may repeat
     return [(r[0], letters_of(r[1])) for r in sorted(sample.collect(), key=lambda r: (r[2], r[0], r[1]))]
 
 
@@ -233,7 +291,7 @@ def predict(docs: DataFrame, field: LanguageField, key: str = "doc_id", text: st
             for i, (value, has_letter) in enumerate(zip(batch.column(1), batch.column(2)), 1):
                 waiting.append(letters_of(value.as_py()) if has_letter.as_py() else b"")
                 size += len(waiting[-1])
-                if size >= SHARD_BYTES or i == batch.num_rows:
+                if size >= field.shard_bytes or i == batch.num_rows:
                     out += text_languages(field, waiting)
                     waiting, size = [], 0
             names, shares = zip(*out) if out else ((), ())
@@ -252,7 +310,11 @@ def text_languages(field: LanguageField, texts: list[bytes]) -> list[tuple[str,
     if not field.languages:
         return [(UNDETERMINED, None if t else 0.0) for t in texts]
     out = [(UNDETERMINED, 0.0)] * len(texts)
-    full = [i for i, t in enumerate(texts) if t]
+    for i, text in enumerate(texts):
+        if len(text) > field.shard_bytes:
+            shares = field.language_totals(text, field.shard_bytes // 2) / (text.count(b" ") + 1)
+            out[i] = (field.languages[shares.argmax()], min(float(shares.max()), 1.0))
+    full = [i for i, t in enumerate(texts) if 0 < len(t) <= field.shard_bytes]
     if not full:
         return out
     counts = np.array([texts[i].count(b" ") + 1 for i in full])

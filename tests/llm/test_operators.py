@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -224,6 +225,43 @@ def test_languages(spark, docs, no_docs):
     assert {r.lang_pred for r in language_crf.predict(docs, untrained).collect()} == {"und"}
 
 
+def made_up_field(rng, size):
+    field = language_crf.LanguageField([str(i) for i in range(size)], rng.normal(size=(4, language_crf.ROWS, size)), 2 * rng.normal(size=(size, size)))
+    field.weights[:, 0] = 0
+    return field
+
+
+def test_word_probabilities_match_all_label_sequences():
+    rng = np.random.default_rng(1)
+    field = made_up_field(rng, 3)
+    for _ in range(20):
+        lengths = rng.integers(1, 7, rng.integers(1, 5))
+        starts, scores = np.cumsum(lengths) - lengths, 2 * rng.normal(size=(lengths.sum(), 3))
+        expected = np.zeros_like(scores)
+        for start, length in zip(starts, lengths):
+            for path in product(range(3), repeat=int(length)):
+                words = start + np.arange(length)
+                weight = np.exp(scores[words, path].sum() + sum(field.transitions[step] for step in zip(path, path[1:])))
+                expected[words, path] += weight
+        assert np.allclose(field.word_probabilities(scores, starts), expected / expected.sum(axis=1, keepdims=True))
+
+
+def test_long_text_is_labelled_in_pieces():
+    rng = np.random.default_rng(2)
+    field = made_up_field(rng, 4)
+    text = b" ".join(bytes(rng.integers(97, 101, rng.integers(1, 6)).astype(np.uint8)) for _ in range(700))
+    whole = field.word_probabilities(field.scores(language_crf.WordFeatures.of(text)), np.array([0])).sum(axis=0)
+    for piece_bytes in (1, 40, 10_000):
+        assert np.allclose(field.language_totals(text, piece_bytes), whole)
+
+
+def test_rare_languages_are_learned(spark):
+    texts = [(i, FRENCH if i == 77 else ENGLISH, "fr" if i == 77 else "en") for i in range(5000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    rows = language_crf.training_rows(docs, docs["doc_id"] >= 0, "doc_id", "text", "lang")
+    assert {language for language, _ in rows} == {"en", "fr"} and len(rows) == 1 + language_crf.TRAINING_ROWS // 2
+
+
 def test_documents_stay_when_no_language_was_learned(docs):
     unlabelled = docs.drop("lang").selectExpr("*", "string(null) AS lang")
     kept = {r.doc_id for r in language_crf.drop_undetermined(unlabelled).collect()}
