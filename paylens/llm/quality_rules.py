@@ -100,10 +100,11 @@ def measured(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     )
 
 
-def sampled(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+def sampled(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: int = SAMPLE_ROWS) -> DataFrame:
     """About `rows` random rows with their measures, stored as one piece so that timings compare."""
     share = min(1.0, rows / max(1, docs.count()))
-    return stored(measured(docs.sample(share, seed=1)).coalesce(1), "rule-sample")
+    texts = stored(docs.select(key, text).sample(share, seed=1), "sampled-texts")
+    return stored(measured(texts.coalesce(1), key, text), "rule-sample")
 
 
 def _seconds(sample: DataFrame, predicate: str) -> tuple[float, int]:
