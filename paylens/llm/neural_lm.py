@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.storage import stored
+from paylens.plans.output import new_run_dir
 
 #: The token after the last word of each text; no word is empty.
 END = b""
@@ -42,17 +43,22 @@ ENDING_BYTES = 3
 COMMON_WORDS = 100_000
 
 DIMENSIONS = 24
-NOISE_SAMPLES = 20
+CLASS_NOISE = 64
+ITEM_NOISE = 3
 STEP_SIZE = 0.2
 
-#: How often the copies are averaged, triples per step, steps between reads, and rows of the network sent together.
-ROUNDS = 2
-TRIPLES_PER_STEP = 4096
-STEPS = 50
+#: The triples are dealt into so many rounds, after each of which the copies are averaged.
+ROUNDS = 4
+TRIPLES_PER_STEP = 512
+
+#: Rows of the network sent together.
 ROWS_SENT = 4096
 
 SHARD_TOKENS = 500_000
 
+#: Tokens scored together.
+TOKENS_AT_ONCE = 4096
+
 
 def tokens_of(text: str | None) -> list[bytes]:
     """The words of a text, parted by ASCII white space and with A-Z lower-cased, and one end."""
@@ -114,8 +120,9 @@ class Network:
         self.rows[: self.target, -1] = 0
         by_class = np.add.reduceat(sizes, np.arange(0, self.items, self.width))
         self.rows[self.target : self.group, -1] = np.log(sizes / np.repeat(by_class, self.width)[: self.items])
-        self.rows[self.group :, -1] = np.log(by_class / by_class.sum())
-        self.log_noise = self.rows[self.target :, -1] + np.float32(np.log(NOISE_SAMPLES))
+        self.log_classes = np.log(by_class / by_class.sum()).astype(np.float32)
+        self.rows[self.group :, -1] = self.log_classes
+        self.class_sums = np.cumsum(by_class / by_class.sum())
 
     def predicted(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
         """What contexts say of the next token; the last column meets the biases."""
@@ -126,14 +133,14 @@ class Network:
     def choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
         """Tokens, the table's rows they choose among, and their choice: first of classes, then within each class."""
         classes = targets // self.width
-        for at in range(0, len(targets), TRIPLES_PER_STEP):
-            yield slice(at, at + TRIPLES_PER_STEP), slice(self.group, len(self.rows)), classes[at : at + TRIPLES_PER_STEP]
+        for at in range(0, len(targets), TOKENS_AT_ONCE):
+            yield slice(at, at + TOKENS_AT_ONCE), slice(self.group, len(self.rows)), classes[at : at + TOKENS_AT_ONCE]
         order = np.argsort(classes, kind="stable")
         for tokens in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1) if len(order) else []:
             first = int(classes[tokens[0]]) * self.width
             rows = slice(self.target + first, self.target + min(first + self.width, self.items))
-            for at in range(0, len(tokens), TRIPLES_PER_STEP):
-                part = tokens[at : at + TRIPLES_PER_STEP]
+            for at in range(0, len(tokens), TOKENS_AT_ONCE):
+                part = tokens[at : at + TOKENS_AT_ONCE]
                 yield part, rows, targets[part] - first
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -141,38 +148,64 @@ class Network:
         predicted, total = self.predicted(far, near), np.zeros(len(targets))
         for tokens, rows, chosen in self.choices(targets):
             score = predicted[tokens] @ self.rows[rows].T
-            score -= score.max(axis=1, keepdims=True)
-            total[tokens] += score[np.arange(len(chosen)), chosen] - np.log(np.exp(score).sum(axis=1))
+            if score.max() > 60:  # its exponential would not fit
+                score -= score.max(axis=1, keepdims=True)
+            own = score[np.arange(len(chosen)), chosen]
+            total[tokens] += own - np.log(np.exp(score, out=score).sum(axis=1))
         return total / np.log(10)
 
-    def learn(self, far: np.ndarray, near: np.ndarray, targets: np.ndarray, n: np.ndarray, squares: np.ndarray, weights: np.ndarray) -> None:
-        """One step of noise-contrastive estimation on counted triples, over all noise instead of draws from it.
+    def learn(self, far: np.ndarray, near: np.ndarray, targets: np.ndarray, n: np.ndarray, rng: np.random.Generator, squares: np.ndarray, weights: np.ndarray) -> None:
+        """One step of noise-contrastive estimation on counted triples.
 
-        `squares` sums each value's squared gradients, `weights` the tokens that each row learned from.
+        Classes learn to tell each triple's own from classes drawn once for the whole step, by their share
+        of the tokens; items learn to tell it from a few items drawn evenly from its class. `squares` sums
+        each value's squared gradients, `weights` the tokens that each row learned from.
         """
         predicted = self.predicted(far, near)
-        back = np.zeros_like(predicted)
-        changes = []
-        for tokens, rows, chosen in self.choices(targets):
-            noise = self.log_noise[rows.start - self.target : rows.stop - self.target]
-            real = 1 / (1 + np.exp(np.clip(noise - predicted[tokens] @ self.rows[rows].T, -50, 50)))  # chance of data, not noise
-            error = -real * np.exp(noise)
-            at = np.arange(len(chosen)), chosen
-            error[at] += 1 - real[at]
-            error *= n[tokens, None]
-            back[tokens] += error @ self.rows[rows]
-            changes.append((rows, error.T @ predicted[tokens], n[tokens].sum()))
+        classes = targets // self.width
+        draws = (np.arange(CLASS_NOISE) + rng.random(CLASS_NOISE)) / CLASS_NOISE
+        noise = self.group + np.minimum(np.searchsorted(self.class_sums, draws), self.classes - 1)
+        own, others = self.rows[self.group + classes], self.rows[noise]
+        log_noise = self.log_classes + np.log(np.float32(CLASS_NOISE))
+        # How far each is from being told apart: the own class as data, the others as noise.
+        missed = n * _sigmoid(log_noise[classes] - np.einsum("ij,ij->i", predicted, own))
+        taken = -n[:, None] * _sigmoid(predicted @ others.T - log_noise[noise - self.group])
+        back = missed[:, None] * own + taken @ others
+        changes = [
+            _summed_by_row(self.group + classes, missed[:, None] * predicted, n),
+            _summed_by_row(noise, taken.T @ predicted, np.full(CLASS_NOISE, n.sum() / CLASS_NOISE, np.float32)),
+        ]
+
+        sizes = np.minimum(self.width, self.items - classes * self.width)
+        drawn = (classes * self.width)[:, None] + (rng.random((len(n), ITEM_NOISE), np.float32) * sizes[:, None]).astype(np.int64)
+        items = self.target + np.column_stack([targets, drawn])
+        chosen = self.rows[items]
+        apart = np.einsum("ij,ikj->ik", predicted, chosen) - np.log(ITEM_NOISE / sizes)[:, None].astype(np.float32)
+        error = -_sigmoid(apart)
+        error[:, 0] += 1
+        error *= n[:, None]
+        back += np.einsum("ik,ikj->ij", error, chosen)
+        each = (error[:, :, None] * predicted[:, None, :]).reshape(-1, DIMENSIONS + 1)
+        changes.append(_summed_by_row(items.ravel(), each, np.repeat(n, ITEM_NOISE + 1)))
         back[:, -1] = 0
-        for items, start in ((far, 0), (near, self.items)):
-            order = np.argsort(items, kind="stable")
-            first = np.flatnonzero(np.diff(items[order], prepend=-1))
-            changes.append((items[order][first] + start, np.add.reduceat(back[order], first), np.add.reduceat(n[order], first)))
+        changes += [_summed_by_row(far, back, n), _summed_by_row(self.items + near, back, n)]
         for rows, gradient, seen in changes:
             squares[rows] += gradient**2
             self.rows[rows] += STEP_SIZE * gradient / np.sqrt(squares[rows])
             weights[rows] += seen
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.maximum(x, -50)))
+
+
+def _summed_by_row(rows: np.ndarray, gradient: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows with the sums of their gradients and token counts."""
+    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")  # short integers sort fastest
+    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    return rows[order][first], np.add.reduceat(gradient[order], first), np.add.reduceat(n[order], first)
+
+
 @dataclass
 class LanguageModel:
     """A trained model. `counts` is a stored table (word, n) of all training tokens."""
@@ -200,10 +233,14 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def fit(triples: DataFrame, network: Network) -> Network:
-    """Train on a stored table (triple, n): tasks improve copies of the network, which are averaged row by row."""
+    """Train on a table (triple, n, turn) stored by turn: tasks improve copies of the network, which are averaged row by row.
+
+    All triples are read once. Each round reads other files, so that a task sees many triples for the copy it sends.
+    """
     context = triples.sparkSession.sparkContext
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         shared = context.broadcast(network)
+        some = triples.where(F.col("turn") == turn).select("triple", "n")
 
         def improved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = copy(shared.value)
@@ -211,38 +248,33 @@ def fit(triples: DataFrame, network: Network) -> Network:
             squares, weights = np.ones_like(own.rows), np.zeros(len(own.rows), np.float32)
             rng = np.random.default_rng(5)
 
-            def learn(held: list[pa.RecordBatch], passes: int) -> None:
-                triple, n = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1))
-                for _ in range(passes):
-                    for part in np.array_split(rng.permutation(len(n)), -(-len(n) // TRIPLES_PER_STEP)):
-                        before, target = np.divmod(triple[part], own.items)
-                        own.learn(*np.divmod(before, own.items), target, n[part].astype(np.float32), squares, weights)
-
-            held, size, pieces = [], 0, 0
             for batch in batches:
-                held.append(batch)
-                size += batch.num_rows
-                if size >= STEPS * TRIPLES_PER_STEP:
-                    learn(held, 1)
-                    held, size, pieces = [], 0, pieces + 1
-            if size:  # few triples are read several times
-                learn(held, 1 if pieces else max(1, STEPS * TRIPLES_PER_STEP // max(size, TRIPLES_PER_STEP)))
-            moved = np.column_stack([(own.rows - shared.value.rows) * weights[:, None], weights])
+                triple, n = (batch.column(i).to_numpy() for i in (0, 1))
+                for part in np.array_split(rng.permutation(len(n)), -(-len(n) // TRIPLES_PER_STEP)):
+                    before, target = np.divmod(triple[part], own.items)
+                    own.learn(*np.divmod(before, own.items), target, n[part].astype(np.float32), rng, squares, weights)
+            moved = (own.rows - shared.value.rows).astype(np.float16)
             for at in range(0, len(moved) if weights.any() else 0, ROWS_SENT):
-                yield pa.record_batch([pa.array([at]), pa.array([moved[at : at + ROWS_SENT].tobytes()], pa.binary())], names=["start", "moved"])
+                some = slice(at, at + ROWS_SENT)
+                yield pa.record_batch(
+                    [pa.array([at]), pa.array([moved[some].tobytes()], pa.binary()), pa.array([weights[some].tobytes()], pa.binary())],
+                    names=["start", "moved", "weights"],
+                )
 
         def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}
             for batch in batches:
-                for start, moved in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    sums[start] = sums.get(start, 0) + np.frombuffer(moved.as_buffer(), np.float32)
+                for start, moved, weights in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                    seen = np.frombuffer(weights.as_buffer(), np.float32)[:, None]
+                    rows = np.frombuffer(moved.as_buffer(), np.float16).reshape(len(seen), -1).astype(np.float32)
+                    sums[start] = sums.get(start, 0) + np.concatenate([rows * seen, seen], axis=1)
             values = pa.array([v.astype(np.float32).tobytes() for v in sums.values()], pa.binary())
             yield pa.record_batch([pa.array(sums.keys(), pa.int64()), values], names=["start", "moved"])
 
-        columns = "start long, moved binary"
+        sent, columns = "start long, moved binary, weights binary", "start long, moved binary"
         network = copy(network)
         network.rows = network.rows.copy()
-        for row in triples.mapInArrow(improved, columns).repartition("start").mapInArrow(summed, columns).collect():
+        for row in some.mapInArrow(improved, sent).repartition("start").mapInArrow(summed, columns).collect():
             moved = np.frombuffer(row.moved, np.float32).reshape(-1, DIMENSIONS + 2)
             network.rows[row.start : row.start + len(moved)] += moved[:, :-1] / np.maximum(moved[:, -1:], 1)
         shared.unpersist()
@@ -279,7 +311,11 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
             yield pa.record_batch([pa.array(codes), pa.array(n)], names=["triple", "n"])
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(triples, "triple long, n long")
-    counted = stored(counted.groupBy("triple").agg(F.sum("n").alias("n")), "item-triples")
+    counted = counted.groupBy("triple").agg(F.sum("n").alias("n"))
+    turn = F.pmod(F.xxhash64("triple"), F.lit(ROUNDS)).cast("int")
+    folder = new_run_dir(docs.sparkSession, "item-triples")
+    counted.withColumn("turn", turn).write.partitionBy("turn").parquet(folder, compression="zstd")
+    counted = docs.sparkSession.read.schema("triple long, n long, turn int").parquet(folder)
     network = context.broadcast(fit(counted, Network(sizes)))
     return LanguageModel(counts, known, network, np.log10(sizes), int(total[0]), int(total[1]))
 
