@@ -135,3 +135,28 @@ def promotion_usage(tx: DataFrame) -> DataFrame:
         "top_buyer_payments",
         (F.col("top_buyer_payments").cast("double") / F.col("payments")).alias("top_buyer_share"),
     )
+
+
+def fraud_after_promotion(tx: DataFrame) -> DataFrame:
+    """Fraud per month before and after each buyer's first promoted payment, and of buyers without one (null).
+
+    Payments are first reduced to one row per buyer and month, so a busy buyer adds few rows.
+    Those without a buyer or time are left out; an empty promotion id is a promotion.
+    """
+    known = tx.where(F.col("buyer_id").isNotNull() & F.col(TS).isNotNull())
+    months = known.groupBy("buyer_id", dates.month_bucket(TS).alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("anomaly") > 0).alias("frauds"),
+        F.min(F.when(F.col("dpt_promotion_id").isNotNull(), F.col(TS))).alias("promoted"),
+    )
+    buyer = Window.partitionBy("buyer_id")
+    since = dates.calendar_months_between(F.min("promoted").over(buyer), "month")
+    # A buyer has one row per distance, but without a promotion all its months are in one group.
+    counts_buyer = since.isNotNull() | (F.col("month") == F.min("month").over(buyer))
+    placed = months.withColumns({"months_since_first_promotion": since, "counts_buyer": counts_buyer})
+    totals = placed.groupBy("months_since_first_promotion").agg(
+        F.count_if("counts_buyer").alias("buyers"),
+        F.sum("payments").alias("payments"),
+        F.sum("frauds").alias("fraud_payments"),
+    )
+    return totals.withColumn("fraud_rate", _rate("fraud_payments", "payments"))

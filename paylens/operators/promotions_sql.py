@@ -55,3 +55,13 @@ SELECT dpt_promotion_id, CAST(sum(n) AS BIGINT) AS payments, count(buyer_id) AS
        CAST(max(CASE WHEN buyer_id IS NOT NULL THEN n END) AS DOUBLE) / sum(n) AS top_buyer_share
 FROM b GROUP BY dpt_promotion_id
 """
+
+FRAUD_AFTER_PROMOTION_SQL = """
+WITH known AS (SELECT * FROM payments WHERE buyer_id IS NOT NULL AND transaction_created_datetime IS NOT NULL),
+starts AS (
+  SELECT buyer_id, min(transaction_created_datetime) AS started FROM known WHERE dpt_promotion_id IS NOT NULL GROUP BY buyer_id)
+SELECT CAST(date_diff('month', started, transaction_created_datetime) AS INTEGER) AS months_since_first_promotion,
+       count(DISTINCT buyer_id) AS buyers, count(*) AS payments, count(*) FILTER (anomaly > 0) AS fraud_payments,
+       count(*) FILTER (anomaly > 0) / count(*) AS fraud_rate
+FROM known LEFT JOIN starts USING (buyer_id) GROUP BY 1
+"""

@@ -171,3 +171,7 @@ def burst_labels(spark, data_dir):
 
 def payment_velocity(spark, data_dir):
     return activity.payment_velocity(_tx(spark, data_dir))
+
+
+def fraud_after_promotion(spark, data_dir):
+    return promotions.fraud_after_promotion(_tx(spark, data_dir))

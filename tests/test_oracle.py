@@ -45,6 +45,7 @@ CASES = [
     (cp.cohort_promotion_fraud, promotions_sql.COHORT_PROMOTION_FRAUD_SQL),
     (cp.promotion_fraud, promotions_sql.PROMOTION_FRAUD_SQL),
     (cp.promotion_usage, promotions_sql.PROMOTION_USAGE_SQL),
+    (cp.fraud_after_promotion, promotions_sql.FRAUD_AFTER_PROMOTION_SQL),
     (cp.fraud_rate_matrix, promotions_sql.FRAUD_RATE_MATRIX_SQL),
     (cp.fraud_rate_matrix_percent, promotions_sql.FRAUD_RATE_MATRIX_PERCENT_SQL),
     (cp.promotion_fraud_series, promotions_sql.PROMOTION_FRAUD_SERIES_SQL),
