@@ -94,3 +94,21 @@ WITH combined AS (
 SELECT * FROM combined
 WHERE dpt_id IS NULL OR dpt_id NOT IN (SELECT dpt_id FROM combined WHERE dpt_id IS NOT NULL GROUP BY dpt_id HAVING count(*) > 1)
 """
+
+PROMOTION_RUSHES_SQL = """
+WITH known AS (
+  SELECT DISTINCT dpt_promotion_id, seller_id, buyer_id, transaction_created_datetime AS t FROM payments
+  WHERE dpt_promotion_id IS NOT NULL AND seller_id IS NOT NULL AND buyer_id IS NOT NULL
+    AND transaction_created_datetime IS NOT NULL),
+days AS (
+  SELECT x.dpt_promotion_id, x.seller_id, x.t, count(DISTINCT y.buyer_id) AS n
+  FROM (SELECT DISTINCT dpt_promotion_id, seller_id, t FROM known) x
+  JOIN known y ON x.dpt_promotion_id = y.dpt_promotion_id AND x.seller_id = y.seller_id
+    AND y.t >= x.t AND y.t <= x.t + INTERVAL 24 HOUR
+  GROUP BY ALL),
+peaks AS (SELECT dpt_promotion_id, seller_id, max(n) AS peak FROM days GROUP BY ALL),
+buyers AS (SELECT dpt_promotion_id, seller_id, count(DISTINCT buyer_id) AS buyers FROM known GROUP BY ALL)
+SELECT dpt_promotion_id, seller_id, any_value(buyers) AS buyers, any_value(peak) AS peak_buyers, min(t) AS peak_start
+FROM days JOIN peaks USING (dpt_promotion_id, seller_id) JOIN buyers USING (dpt_promotion_id, seller_id)
+WHERE n = peak GROUP BY ALL
+"""

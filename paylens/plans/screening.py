@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import backtest, blacklist_history, namesakes, payment_checks, risk_spread
+from paylens.operators import promotion_rushes as rushes
 from paylens.operators import round_trips as rings
 from paylens.plans.output import new_run_dir, written
 from paylens.sources.tables import read_companies, read_payments
@@ -46,3 +47,8 @@ def payments_quality_job(spark: SparkSession, data_dir: str, output_dir: str | N
     payments = read_payments(spark, data_dir)
     failing = written(payment_checks.failing_payments(payments, read_companies(spark, data_dir)), f"{out}/failing_payments")
     return written(payment_checks.check_counts(payments, failing), f"{out}/checks")
+
+
+def promotion_rushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different buyers redeem each promotion at one seller, in all and within a day."""
+    return rushes.promotion_rushes(read_payments(spark, data_dir))

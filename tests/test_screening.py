@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens import schema
-from paylens.operators import backtest, blacklist_history, namesakes, payment_checks, risk_spread, roc, round_trips, screening_sql
+from paylens.operators import backtest, blacklist_history, namesakes, payment_checks, promotion_rushes, risk_spread, roc, round_trips, screening_sql
 from paylens.plans import payment_store, screening
 from paylens.plans.output import new_run_dir
 from paylens.sources.tables import read_companies, read_payments
@@ -22,6 +22,7 @@ CASES = [
     (screening.round_trip_payments_job, screening_sql.ROUND_TRIPS_SQL),
     (screening.company_namesakes, screening_sql.COMPANY_NAMESAKES_SQL),
     (screening.payments_quality_job, screening_sql.PAYMENT_CHECKS_SQL),
+    (screening.promotion_rushes, screening_sql.PROMOTION_RUSHES_SQL),
 ]
 
 
@@ -65,6 +66,16 @@ def test_invented_payments_match_reference_sql(spark, seed):
         assert_same_rows(found, duck.sql(screening_sql.COMPANY_NAMESAKES_SQL).fetchall())
 
 
+def test_rushes_of_busy_promotions_match_reference_sql(spark):
+    tx, _, _ = invented(spark, 7, days=12)
+    tx = tx.withColumn("dpt_promotion_id", F.when(F.hash("dpt_id") % 3 != 0, F.substring("dpt_id", 2, 1)))
+    duck = duckdb.connect()
+    duck.register("payments", tx.toArrow())
+    found = spark_rows(promotion_rushes.promotion_rushes(tx))
+    assert max(r[3] for r in found) > 3
+    assert_same_rows(found, duck.sql(screening_sql.PROMOTION_RUSHES_SQL).fetchall())
+
+
 def test_breaches_are_payments_with_a_blacklisted_party(spark, data_root):
     from paylens.plans.network_plans import with_blacklist_flag
 
