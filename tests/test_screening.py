@@ -66,6 +66,16 @@ def test_invented_payments_match_reference_sql(spark, seed):
         assert_same_rows(found, duck.sql(screening_sql.COMPANY_NAMESAKES_SQL).fetchall())
 
 
+def test_rings_are_sought_among_payers_that_are_paid(spark):
+    day = dt.datetime(2024, 1, 1)
+    # Made-up payments: 1 and 2 pay each other, the first payment is there twice, 3 only pays and 4 is only paid.
+    rows = [(f"p{i}", a, b, None, day, None, 0, 0, 0, day) for i, (a, b) in enumerate([(1, 2), (1, 2), (2, 1), (3, 1), (2, 4), (3, 4)])]
+    tx = spark.createDataFrame(rows, schema.PAYMENTS)
+    moves = round_trips.payment_moves(tx).select("payer", "payee", "time")
+    assert sorted(spark_rows(moves)) == [(1, 2, day), (2, 1, day)]
+    assert spark_rows(round_trips.round_trips(tx)) == [(1, 2, None, day, 0)]
+
+
 def test_rushes_of_busy_promotions_match_reference_sql(spark):
     tx, _, _ = invented(spark, 7, days=12)
     tx = tx.withColumn("dpt_promotion_id", F.when(F.hash("dpt_id") % 3 != 0, F.substring("dpt_id", 2, 1)))
