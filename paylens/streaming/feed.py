@@ -24,8 +24,13 @@ FEED = T.StructType(
 LINE_KEY = ["source_file", "line_number"]
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Export lines read as a stream of landed files, all that wait in one micro-batch unless
+    files_per_trigger says otherwise."""
+    reader = spark.readStream.schema(FEED)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def ingest_landed_files(

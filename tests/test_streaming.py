@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from paylens.operators import cohorts, network, pairs
+from paylens.streaming import feed
 from paylens.streaming import payments as streams
 from paylens.streaming.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, spark_rows
@@ -54,6 +55,30 @@ def test_pair_streams(spark):
     assert_same_rows(spark_rows(streams.user_connections(current)), spark_rows(network.user_connections(batch)))
 
 
+def _folders(*names):
+    run = tempfile.mkdtemp(prefix="paylens-stream-")
+    return [os.path.join(run, name) for name in names]
+
+
+def _batches(checkpoint):
+    return [name for name in os.listdir(f"{checkpoint}/commits") if not name.startswith(".")]
+
+
+def test_waiting_export_files_form_one_batch(spark):
+    landing, rows, quarantine, checkpoint = _folders("landing", "rows", "quarantine", "checkpoint")
+    # Made-up export files, each with a header of its own and one line that does not parse.
+    for i, header in enumerate(["dpt_id,buyer_id", "buyer_id,dpt_id", "dpt_id,buyer_id,note"]):
+        line = {"dpt_id": f"p{i}", "buyer_id": str(i), "note": "x"}
+        lines = [header, ",".join(line[name] for name in header.split(",")), "a,b,c,d"]
+        file = spark.createDataFrame([(f"f{i}", n, text) for n, text in enumerate(lines, 1)], feed.FEED)
+        file.coalesce(1).write.mode("append").parquet(landing)
+    feed.ingest_landed_files(spark, landing, rows, quarantine, checkpoint)
+    assert _batches(checkpoint) == ["0"]
+    stored = feed.stored_lines(spark, rows, ["source_file", "line_number", "dpt_id", "buyer_id"])
+    assert sorted(spark_rows(stored)) == [(f"f{i}", 2, f"p{i}", i) for i in range(3)]
+    assert sorted(spark_rows(feed.stored_lines(spark, quarantine, feed.LINE_KEY))) == [(f"f{i}", 3) for i in range(3)]
+
+
 def keyed_table():
     path = os.path.join(tempfile.mkdtemp(prefix="paylens-table-"), "t")
     return KeyedTable(path, ["k"], T.StructType.fromDDL("v int, k int, w string"), buckets=4)
