@@ -16,7 +16,8 @@ counts are derived from the pair aggregate, whose keys are the distinct pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,20 @@ from paylens.operators import cohorts, network
 from paylens.streaming.keyed_table import KeyedTable
 
 TS = "transaction_created_datetime"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def payment_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Payments read as a stream of Parquet files landing in landing_dir."""
-    return (
-        spark.readStream.schema(schema.PAYMENTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def payment_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Payments read as a stream of Parquet files landing in landing_dir.
+
+    All files that have landed form one micro-batch unless files_per_trigger says otherwise. Each
+    micro-batch updates the state and the result table, so many small ones cost far more than one.
+    """
+    reader = spark.readStream.schema(schema.PAYMENTS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 @dataclass(frozen=True)
@@ -111,6 +117,20 @@ BUYER_MONTHS = KeyedAggregate(
 )
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk instead of in the executors' heap, unless
+    the session names a state store itself."""
+    if spark.conf.get(STATE_STORE_KEY, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_KEY)
+
+
 def keep_current(
     spark: SparkSession, spec: KeyedAggregate, landing_dir: str, table_dir: str, checkpoint_dir: str
 ) -> KeyedTable:
@@ -120,14 +140,15 @@ def keep_current(
     there, counting each landed row exactly once.
     """
     table = KeyedTable(table_dir, spec.key, spec.state_struct(spark))
-    query = (
+    stream = (
         spec.aggregate(payment_stream(spark, landing_dir))
         .writeStream.outputMode("update")
         .foreachBatch(table.update)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_on_disk(spark):
+        query = stream.start()
     query.awaitTermination()
     return table
 

@@ -64,6 +64,24 @@ def _batches(checkpoint):
     return [name for name in os.listdir(f"{checkpoint}/commits") if not name.startswith(".")]
 
 
+def test_waiting_payment_files_form_one_batch(spark):
+    landing, table, checkpoint = _folders("landing", "table", "checkpoint")
+    payments(spark).repartition(5).write.parquet(landing)
+    assert len(spark.read.parquet(landing).inputFiles()) == 5
+    streams.keep_current(spark, streams.FIRST_TIMES, landing, table, checkpoint)
+    assert _batches(checkpoint) == ["0"]
+
+
+def test_payment_state_is_kept_on_disk(spark):
+    landing, table, checkpoint = _folders("landing", "table", "checkpoint")
+    payments(spark).write.parquet(landing)
+    before = spark.conf.get(streams.STATE_STORE_KEY, None)
+    streams.keep_current(spark, streams.PAIR_FLAGS, landing, table, checkpoint)
+    with open(f"{checkpoint}/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(streams.STATE_STORE_KEY, None) == before
+
+
 def test_waiting_export_files_form_one_batch(spark):
     landing, rows, quarantine, checkpoint = _folders("landing", "rows", "quarantine", "checkpoint")
     # Made-up export files, each with a header of its own and one line that does not parse.
