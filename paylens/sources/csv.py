@@ -19,7 +19,11 @@ from paylens.schema import PAYMENTS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Fields can hold line breaks, so a part file is always read by one task; this bounds its work.
+RECORDS_PER_FILE = 500_000
+
 WRITE_OPTIONS = {
+    "maxRecordsPerFile": RECORDS_PER_FILE,
     "header": "true",
     "quote": '"',
     "escape": '"',

@@ -6,11 +6,12 @@ import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paylens import schema
 from paylens.operators import cohorts, network
 from paylens.plans import cohort_plans, jobs, network_plans
-from paylens.sources.csv import read_csv_by_header, write_csv
+from paylens.sources.csv import RECORDS_PER_FILE, read_csv_by_header, write_csv
 from paylens.sources.feed import parse_feed
 from paylens.sources.tables import read_payment_feed, read_payments
 from tests.compare import assert_same_rows, spark_rows
@@ -36,6 +37,14 @@ def test_roundtrip_keeps_awkward_text(spark):
     assert_same_rows(spark_rows(back), rows)
 
 
+def test_long_parts_are_cut_into_files(spark):
+    path = _scratch(spark, "long_part")
+    write_csv(spark.range(2 * RECORDS_PER_FILE + 1).coalesce(1), path)
+    assert len(glob.glob(os.path.join(path.removeprefix("file:"), "part-*.csv"))) == 3
+    back = read_csv_by_header(spark, path, T.StructType.fromDDL("id bigint"))
+    assert back.distinct().count() == back.count() == 2 * RECORDS_PER_FILE + 1
+
+
 def test_payments_roundtrip_on_dirty_table(spark, odd):
     back = jobs.payments_csv_roundtrip(spark, odd)
     assert back.schema == schema.PAYMENTS
