@@ -70,11 +70,13 @@ class KeyedTable:
             before = self._rows(spark, [folders[b] for b in touched if b in folders])
             both = changed.withColumn("_new", F.lit(1)).unionByName(before.withColumn("_new", F.lit(0)))
             values = [name for name in self.struct.names if name not in self.key]
-            rows = both.groupBy(*self.key).agg(F.max_by(F.struct(*values), "_new").alias("_values"))
-            rows = rows.select(*self.key, *[F.col(f"_values.{v}").alias(v) for v in values]).select(self.struct.names)
+            # Dealt by bucket once, rows are both merged and written where they lie.
+            dealt = both.withColumn(BUCKET, bucket).repartition(BUCKET)
+            rows = dealt.groupBy(BUCKET, *self.key).agg(F.max_by(F.struct(*values), "_new").alias("_values"))
+            rows = rows.select(BUCKET, *self.key, *[F.col(f"_values.{v}").alias(v) for v in values])
             own = uuid.uuid4().hex
             version = f"rows/{own}"
-            rows.withColumn(BUCKET, bucket).repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{version}")
+            rows.select(BUCKET, *self.struct.names).write.partitionBy(BUCKET).parquet(f"{self.path}/{version}")
             folders |= {b: f"{version}/{BUCKET}={b}" for b in touched}
             manifest = spark.createDataFrame(list(folders.items()), "bucket int, folder string")
             manifest.coalesce(1).write.parquet(f"{self.path}/manifests/{number + 1}-{own}")

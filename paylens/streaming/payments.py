@@ -33,6 +33,8 @@ from paylens.streaming.keyed_table import KeyedTable
 TS = "transaction_created_datetime"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Counting the keys of the state would cost a lookup for each key that a batch changes.
+COUNT_KEYS_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def payment_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -124,11 +126,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     if spark.conf.get(STATE_STORE_KEY, None):
         yield
         return
-    spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+    wanted = {STATE_STORE_KEY: DISK_STATE_STORE, COUNT_KEYS_KEY: "false"}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_KEY)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def keep_current(

@@ -82,6 +82,20 @@ def test_payment_state_is_kept_on_disk(spark):
     assert spark.conf.get(streams.STATE_STORE_KEY, None) == before
 
 
+def test_state_keys_are_not_counted(spark):
+    before = spark.conf.get(streams.COUNT_KEYS_KEY, None)
+    with streams._state_on_disk(spark):
+        assert spark.conf.get(streams.COUNT_KEYS_KEY) == "false"
+    assert spark.conf.get(streams.COUNT_KEYS_KEY, None) == before
+    spark.conf.set(streams.COUNT_KEYS_KEY, "true")  # a session's own choice stays
+    try:
+        with streams._state_on_disk(spark):
+            assert spark.conf.get(streams.COUNT_KEYS_KEY) == "true"
+        assert spark.conf.get(streams.COUNT_KEYS_KEY) == "true"
+    finally:
+        spark.conf.unset(streams.COUNT_KEYS_KEY)
+
+
 def test_waiting_export_files_form_one_batch(spark):
     landing, rows, quarantine, checkpoint = _folders("landing", "rows", "quarantine", "checkpoint")
     # Made-up export files, each with a header of its own and one line that does not parse.
@@ -130,6 +144,25 @@ def test_update_rewrites_only_its_buckets(spark):
     assert len(before) == len(after) == 4 and len(before & after) == 3
 
 
+def test_update_deals_rows_once(spark, capfd, monkeypatch):
+    table = keyed_table()
+    table.update(changes(spark, *[(k, 0) for k in range(40)]))
+    plans = []
+    writer = type(spark.range(1).write)
+    parquet = writer.parquet
+
+    def noted(self, path, *args, **kwargs):
+        if "/rows/" in path:
+            self._df.explain()
+            plans.append(capfd.readouterr().out)
+        return parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(writer, "parquet", noted)
+    table.update(changes(spark, (7, 1), (8, 1)))
+    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning") == 1
+    assert values(spark, table) == {k: int(k in (7, 8)) for k in range(40)}
+
+
 def test_unfinished_update_is_not_read(spark, monkeypatch):
     table = keyed_table()
     table.update(changes(spark, (1, 1)))
