@@ -56,6 +56,9 @@ ROWS_SENT = 4096
 
 SHARD_TOKENS = 500_000
 
+#: Scoring holds several vectors for each token of a shard, so its shards are smaller.
+SCORED_SHARD_TOKENS = 50_000
+
 #: Tokens scored together.
 TOKENS_AT_ONCE = 4096
 
@@ -65,14 +68,16 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def token_shards(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    """The tokens of texts, about SHARD_TOKENS at a time, with the rows they come from."""
+def token_shards(
+    batches: Iterable[pa.RecordBatch], column: int, shard_tokens: int = SHARD_TOKENS
+) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """The tokens of texts, about shard_tokens at a time, with the rows they come from."""
     for batch in batches:
         first, shard, size = 0, [], 0
         for i, text in enumerate(batch.column(column), 1):
             shard.append(tokens_of(text.as_py()))
             size += len(shard[-1])
-            if size >= SHARD_TOKENS or i == batch.num_rows:
+            if size >= shard_tokens or i == batch.num_rows:
                 yield batch.slice(first, len(shard)), shard
                 first, shard, size = i, [], 0
 
@@ -330,7 +335,7 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
     lexicon, network, log_size = model.lexicon, model.network, model.log_item_size
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in token_shards(batches, 1):
+        for rows, texts in token_shards(batches, 1, SCORED_SHARD_TOKENS):
             places, items, starts = lexicon.value.look_up(texts)
             by_item = network.value.log_probabilities(*lexicon.value.contexts(items, starts), items) - log_size[items]
             common = places >= 0

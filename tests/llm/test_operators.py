@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -292,6 +293,13 @@ def test_language_model_learns_what_follows_each_of_many_words(spark):
         assert row.score > 0.75 * row.base_score
 
 
+def test_token_shards_are_bounded():
+    batch = pa.record_batch([pa.array(["a b", None, "c", "d e f g", "h"])], names=["text"])
+    shards = list(neural_lm.token_shards([batch], 0, shard_tokens=4))
+    assert [rows.num_rows for rows, _ in shards] == [2, 2, 1]
+    assert [texts for _, shard in shards for texts in shard] == [neural_lm.tokens_of(t.as_py()) for t in batch.column(0)]
+
+
 def test_archives(spark):
     # Invented pages, some of which hold what looks like an archive record.
     record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
