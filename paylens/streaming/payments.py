@@ -2,8 +2,8 @@
 
 Payments arrive as files in a landing folder, in arrival (ingested_at) order;
 rows can be days or months late relative to their creation time, and can
-repeat. Each stream keeps one keyed aggregate in the state store and puts the
-changed keys into a KeyedTable. The reports are then derived from the
+repeat. Each stream aggregates a batch of payments by key and merges the result into a
+KeyedTable, which is all the state it needs. The reports are then derived from the
 current aggregate with the same operators as the batch reports, so the final
 result equals the batch result whatever the arrival order: every aggregate here
 (count, sum, min, max) is order-insensitive, and a late row that moves a buyer
@@ -16,11 +16,11 @@ counts are derived from the pair aggregate, whose keys are the distinct pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +41,7 @@ def payment_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     """Payments read as a stream of Parquet files landing in landing_dir.
 
     All files that have landed form one micro-batch unless files_per_trigger says otherwise. Each
-    micro-batch updates the state and the result table, so many small ones cost far more than one.
+    micro-batch updates the result table, so many small ones cost far more than one.
     """
     reader = spark.readStream.schema(schema.PAYMENTS)
     if files_per_trigger is not None:
@@ -51,20 +51,24 @@ def payment_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 
 @dataclass(frozen=True)
 class KeyedAggregate:
-    """A streaming aggregate: which rows, keyed how, aggregated how."""
+    """A streaming aggregate: which rows, keyed how, aggregated how, and how the aggregates of two batches make one."""
 
     name: str
     key: tuple[str, ...]
     rows: Callable[[DataFrame], DataFrame]
     key_columns: Callable[[], list]
     measures: Callable[[], list]
+    merge: Mapping[str, Callable[[str], Column]]
 
     def state_struct(self, spark: SparkSession) -> T.StructType:
         empty = spark.createDataFrame([], schema.PAYMENTS)
         return self.aggregate(empty).schema
 
     def aggregate(self, df: DataFrame) -> DataFrame:
-        return self.rows(df).groupBy(*self.key_columns()).agg(*self.measures())
+        return self.by_key(self.rows(df))
+
+    def by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key_columns()).agg(*self.measures())
 
 
 def _all(df: DataFrame) -> DataFrame:
@@ -77,6 +81,7 @@ FIRST_TIMES = KeyedAggregate(
     _all,
     lambda: [F.col("buyer_id")],
     lambda: [F.min(TS).alias("first_transaction_date")],
+    {"first_transaction_date": F.min},
 )
 
 PAIR_TIMES = KeyedAggregate(
@@ -90,6 +95,7 @@ PAIR_TIMES = KeyedAggregate(
         F.min(TS).alias("first_time"),
         F.max(TS).alias("last_transaction"),
     ],
+    {"total_transactions": F.sum, "anomaly_sum": F.sum, "first_time": F.min, "last_transaction": F.max},
 )
 
 PAIR_FLAGS = KeyedAggregate(
@@ -102,6 +108,7 @@ PAIR_FLAGS = KeyedAggregate(
         F.sum(is_flagged()).alias("flagged_transaction_count"),
         F.max(is_burst()).alias("burst_flag"),
     ],
+    {"transaction_count": F.sum, "flagged_transaction_count": F.sum, "burst_flag": F.max},
 )
 
 BUYER_MONTHS = KeyedAggregate(
@@ -116,6 +123,7 @@ BUYER_MONTHS = KeyedAggregate(
         F.count(F.lit(1)).alias("row_count"),
         F.min(TS).alias("month_first"),
     ],
+    {"amount_sum": F.sum, "amount_count": F.sum, "id_count": F.sum, "row_count": F.sum, "month_first": F.min},
 )
 
 
@@ -142,14 +150,14 @@ def keep_current(
 ) -> KeyedTable:
     """Run the stream over every file that has landed so far, then stop.
 
-    Progress and state live in checkpoint_dir; calling again later continues from
-    there, counting each landed row exactly once.
+    Progress lives in checkpoint_dir; calling again later continues from there, counting each
+    landed row exactly once. The table is the state of the aggregate. Only what `spec.rows` itself
+    remembers, such as ids already seen, goes to the state store.
     """
     table = KeyedTable(table_dir, spec.key, spec.state_struct(spark))
     stream = (
-        spec.aggregate(payment_stream(spark, landing_dir))
-        .writeStream.outputMode("update")
-        .foreachBatch(table.update)
+        spec.rows(payment_stream(spark, landing_dir))
+        .writeStream.foreachBatch(lambda rows, batch_id: table.add(spec.by_key(rows), spec.merge, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
     )

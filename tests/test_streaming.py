@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.operators import cohorts, network, pairs
@@ -111,6 +112,14 @@ def test_waiting_export_files_form_one_batch(spark):
     assert sorted(spark_rows(feed.stored_lines(spark, quarantine, feed.LINE_KEY))) == [(f"f{i}", 3) for i in range(3)]
 
 
+def test_payment_aggregates_need_no_state_store(spark):
+    landing, table, checkpoint = _folders("landing", "table", "checkpoint")
+    payments(spark).write.parquet(landing)
+    for spec in (streams.FIRST_TIMES, streams.PAIR_TIMES, streams.PAIR_FLAGS, streams.BUYER_MONTHS):
+        streams.keep_current(spark, spec, landing, f"{table}-{spec.name}", f"{checkpoint}-{spec.name}")
+        assert not os.path.exists(f"{checkpoint}-{spec.name}/state")
+
+
 def keyed_table():
     path = os.path.join(tempfile.mkdtemp(prefix="paylens-table-"), "t")
     return KeyedTable(path, ["k"], T.StructType.fromDDL("v int, k int, w string"), buckets=4)
@@ -177,3 +186,24 @@ def test_unfinished_update_is_not_read(spark, monkeypatch):
     assert values(spark, table) == {1: 1}
     table.update(rows)
     assert values(spark, table) == {1: 2, 2: 2}
+
+
+def test_added_batches_count_once(spark):
+    table, merge = keyed_table(), {"v": F.sum, "w": F.max}
+    expected = {}
+    for number, batch in enumerate([{1: 1, 2: 1, None: 1}, {2: 2, 3: 2}, {}, {None: 3, 4: 3}]):
+        for _ in range(2):  # each one comes again, as after a failure
+            table.add(changes(spark, *batch.items()), merge, number)
+        expected = {k: expected.get(k, 0) + batch.get(k, 0) for k in expected | batch}
+        assert values(spark, table) == expected and table.current(spark).count() == len(expected)
+    table.add(changes(spark), merge, 0)  # a new checkpoint reads everything again
+    assert values(spark, table) == {}
+    table.add(changes(spark, (1, 5)), merge, 1)
+    assert values(spark, table) == {1: 5}
+
+
+def test_batches_need_the_table_of_those_before(spark):
+    table = keyed_table()
+    with pytest.raises(ValueError, match="new checkpoint"):
+        table.add(changes(spark, (1, 1)), {"v": F.sum, "w": F.max}, 3)
+    assert values(spark, table) == {}
