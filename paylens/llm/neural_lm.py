@@ -11,7 +11,6 @@ in tasks, each of which improves a copy of the network; the copies are then aver
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from copy import copy
@@ -47,6 +46,10 @@ CLASS_NOISE = 64
 ITEM_NOISE = 3
 STEP_SIZE = 0.2
 
+#: Triples of about so many tokens are merged together, and stored in rows of at most so many.
+TOKENS_MERGED = 1_000_000
+TRIPLES_STORED = 50_000
+
 #: The triples are dealt into so many rounds, after each of which the copies are averaged.
 ROUNDS = 4
 TRIPLES_PER_STEP = 512
@@ -59,8 +62,8 @@ SHARD_TOKENS = 500_000
 #: Scoring holds several vectors for each token of a shard, so its shards are smaller.
 SCORED_SHARD_TOKENS = 50_000
 
-#: Tokens scored together.
-TOKENS_AT_ONCE = 4096
+#: Scores of tokens and choices held together.
+SCORES_AT_ONCE = 250_000
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -117,35 +120,43 @@ class Network:
     def __init__(self, sizes: np.ndarray, seed: int = 5):
         """`sizes` are the smoothed token counts of all items."""
         self.items = len(sizes)
-        self.width = math.ceil(self.items**0.5)  # items of a class
-        self.classes = -(-self.items // self.width)
+        # Choosing a class and then an item of it costs least if the roots of the items' shares sum to about
+        # one in each class: common items then have few others beside them.
+        roots = np.sqrt(sizes / sizes.sum())
+        self.class_of = np.unique((np.cumsum(roots) - roots / 2).astype(np.int64), return_inverse=True)[1]
+        self.widths = np.bincount(self.class_of)
+        self.firsts = np.cumsum(self.widths) - self.widths
+        self.classes = len(self.widths)
         self.target = 2 * self.items
         self.group = self.target + self.items
         self.rows = np.random.default_rng(seed).normal(0, 0.1, (self.group + self.classes, DIMENSIONS + 1)).astype(np.float32)
         self.rows[: self.target, -1] = 0
-        by_class = np.add.reduceat(sizes, np.arange(0, self.items, self.width))
-        self.rows[self.target : self.group, -1] = np.log(sizes / np.repeat(by_class, self.width)[: self.items])
+        by_class = np.bincount(self.class_of, sizes)
+        self.rows[self.target : self.group, -1] = np.log(sizes / by_class[self.class_of])
         self.log_classes = np.log(by_class / by_class.sum()).astype(np.float32)
         self.rows[self.group :, -1] = self.log_classes
         self.class_sums = np.cumsum(by_class / by_class.sum())
 
     def predicted(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
         """What contexts say of the next token; the last column meets the biases."""
-        out = self.rows[far] + self.rows[self.items + near]
+        out = self.rows.take(far, axis=0)
+        out += self.rows.take(self.items + near, axis=0)
         out[:, -1] = 1
         return out
 
     def choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
         """Tokens, the table's rows they choose among, and their choice: first of classes, then within each class."""
-        classes = targets // self.width
-        for at in range(0, len(targets), TOKENS_AT_ONCE):
-            yield slice(at, at + TOKENS_AT_ONCE), slice(self.group, len(self.rows)), classes[at : at + TOKENS_AT_ONCE]
+        classes = self.class_of[targets]
+        step = max(1, SCORES_AT_ONCE // self.classes)
+        for at in range(0, len(targets), step):
+            yield slice(at, at + step), slice(self.group, len(self.rows)), classes[at : at + step]
         order = np.argsort(classes, kind="stable")
         for tokens in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1) if len(order) else []:
-            first = int(classes[tokens[0]]) * self.width
-            rows = slice(self.target + first, self.target + min(first + self.width, self.items))
-            for at in range(0, len(tokens), TOKENS_AT_ONCE):
-                part = tokens[at : at + TOKENS_AT_ONCE]
+            first, width = (int(x[classes[tokens[0]]]) for x in (self.firsts, self.widths))
+            rows = slice(self.target + first, self.target + first + width)
+            step = max(1, SCORES_AT_ONCE // width)
+            for at in range(0, len(tokens), step):
+                part = tokens[at : at + step]
                 yield part, rows, targets[part] - first
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -167,48 +178,71 @@ class Network:
         each value's squared gradients, `weights` the tokens that each row learned from.
         """
         predicted = self.predicted(far, near)
-        classes = targets // self.width
+        classes = self.class_of[targets]
         draws = (np.arange(CLASS_NOISE) + rng.random(CLASS_NOISE)) / CLASS_NOISE
         noise = self.group + np.minimum(np.searchsorted(self.class_sums, draws), self.classes - 1)
-        own, others = self.rows[self.group + classes], self.rows[noise]
+        sizes = self.widths[classes]
+        drawn = self.firsts[classes][:, None] + (rng.random((len(n), ITEM_NOISE), np.float32) * sizes[:, None]).astype(np.int64)
+        items = self.target + np.column_stack([targets, drawn])
+        # All changed rows with the gradients of each, and the tokens these come from.
+        rows = np.concatenate([items.ravel(), far, self.items + near, self.group + classes, noise])
+        gradient = np.empty((len(rows), DIMENSIONS + 1), np.float32)
+        of_items, of_far, of_near, of_classes, of_noise = np.split(gradient, np.cumsum([items.size, len(n), len(n), len(n)]))
+        seen = np.concatenate([np.repeat(n, ITEM_NOISE + 1), n, n, n, np.full(CLASS_NOISE, n.sum() / CLASS_NOISE, np.float32)])
+
+        own, others = self.rows.take(self.group + classes, axis=0), self.rows.take(noise, axis=0)
         log_noise = self.log_classes + np.log(np.float32(CLASS_NOISE))
         # How far each is from being told apart: the own class as data, the others as noise.
         missed = n * _sigmoid(log_noise[classes] - np.einsum("ij,ij->i", predicted, own))
-        taken = -n[:, None] * _sigmoid(predicted @ others.T - log_noise[noise - self.group])
-        back = missed[:, None] * own + taken @ others
-        changes = [
-            _summed_by_row(self.group + classes, missed[:, None] * predicted, n),
-            _summed_by_row(noise, taken.T @ predicted, np.full(CLASS_NOISE, n.sum() / CLASS_NOISE, np.float32)),
-        ]
-
-        sizes = np.minimum(self.width, self.items - classes * self.width)
-        drawn = (classes * self.width)[:, None] + (rng.random((len(n), ITEM_NOISE), np.float32) * sizes[:, None]).astype(np.int64)
-        items = self.target + np.column_stack([targets, drawn])
-        chosen = self.rows[items]
+        taken = predicted @ others.T
+        taken -= log_noise[noise - self.group]
+        _sigmoid(taken)
+        taken *= -n[:, None]
+        np.multiply(missed[:, None], predicted, out=of_classes)
+        np.matmul(taken.T, predicted, out=of_noise)
+
+        chosen = self.rows.take(items, axis=0)
         apart = np.einsum("ij,ikj->ik", predicted, chosen) - np.log(ITEM_NOISE / sizes)[:, None].astype(np.float32)
         error = -_sigmoid(apart)
         error[:, 0] += 1
         error *= n[:, None]
-        back += np.einsum("ik,ikj->ij", error, chosen)
-        each = (error[:, :, None] * predicted[:, None, :]).reshape(-1, DIMENSIONS + 1)
-        changes.append(_summed_by_row(items.ravel(), each, np.repeat(n, ITEM_NOISE + 1)))
-        back[:, -1] = 0
-        changes += [_summed_by_row(far, back, n), _summed_by_row(self.items + near, back, n)]
-        for rows, gradient, seen in changes:
-            squares[rows] += gradient**2
-            self.rows[rows] += STEP_SIZE * gradient / np.sqrt(squares[rows])
-            weights[rows] += seen
+        np.multiply(error[:, :, None], predicted[:, None, :], out=of_items.reshape(chosen.shape))
+        of_far[:] = missed[:, None] * own + taken @ others + np.einsum("ik,ikj->ij", error, chosen)
+        of_far[:, -1] = 0
+        of_near[:] = of_far
+
+        rows, gradient, seen = _summed_by_row(rows, gradient, seen)
+        weights[rows] += seen
+        summed = squares.take(rows, axis=0) + gradient**2
+        squares[rows] = summed
+        gradient *= STEP_SIZE
+        gradient /= np.sqrt(summed, out=summed)
+        gradient += self.rows.take(rows, axis=0)
+        self.rows[rows] = gradient
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.maximum(x, -50)))
+    """The logistic function of x, in its place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def _summed_by_row(rows: np.ndarray, gradient: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct rows with the sums of their gradients and token counts."""
-    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")  # short integers sort fastest
-    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    return rows[order][first], np.add.reduceat(gradient[order], first), np.add.reduceat(n[order], first)
+    order = np.argsort(rows.astype(np.int32))  # short integers sort faster
+    ordered = rows.take(order)
+    new = np.diff(ordered, prepend=-1) > 0
+    first = np.flatnonzero(new)
+    sums = gradient.take(order[first], axis=0)
+    # Most rows occur once; only the gradients of repeated ones are left to add.
+    again = np.flatnonzero(~new)
+    width = gradient.shape[1]
+    at = (np.cumsum(new)[again] - 1)[:, None] * width + np.arange(width)
+    np.add.at(sums.reshape(-1), at.ravel(), gradient.take(order[again], axis=0).ravel())
+    return ordered[first], sums, np.add.reduceat(n.take(order), first)
 
 
 @dataclass
@@ -237,15 +271,53 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def count_triples(docs: DataFrame, lexicon: Broadcast, n_items: int, tokens: int, text: str = "text") -> DataFrame:
+    """How often each three items follow one another in the texts, stored by turn: (triples, n, turn).
+
+    A triple is one long. Each row packs many of them, and their counts, as bytes, so that what Spark
+    deals out by part are few long rows instead of one for nearly every token.
+    """
+    parts = ROUNDS * (1 + tokens // (ROUNDS * TOKENS_MERGED))
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in token_shards(batches, 0):
+            _, targets, starts = lexicon.value.look_up(texts)
+            far, near = lexicon.value.contexts(targets, starts)
+            triples, n = np.unique((far * n_items + near) * n_items + targets, return_counts=True)
+            # The high bits of a product with an odd number spread the triples evenly.
+            part = (triples.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+            order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+            part = part[order].astype(np.int64)
+            first = np.flatnonzero(np.diff(part, prepend=-1))
+            packed = [[x.tobytes() for x in np.split(values[order], first[1:])] for values in (triples, n)]
+            yield pa.record_batch([pa.array(part[first]), *(pa.array(x, pa.binary()) for x in packed)], names=["part", "triples", "n"])
+
+    def merged(table: pa.Table) -> pa.Table:
+        triples, n = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table[c]]) for c in ("triples", "n"))
+        order = np.argsort(triples, kind="stable")
+        triples = triples[order]
+        first = np.flatnonzero(np.diff(triples, prepend=-1))
+        triples, n = triples[first], np.add.reduceat(n[order], first)
+        rows = -(-len(triples) // TRIPLES_STORED)
+        packed = [pa.array([values[i::rows].tobytes() for i in range(rows)], pa.binary()) for values in (triples, n)]
+        return pa.table([*packed, pa.array([table["part"][0].as_py() % ROUNDS] * rows, pa.int32())], names=["triples", "n", "turn"])
+
+    found = docs.select(F.col(text).cast("string")).mapInArrow(counted, "part long, triples binary, n binary")
+    found = found.groupBy("part").applyInArrow(merged, "triples binary, n binary, turn int")
+    folder = new_run_dir(docs.sparkSession, "item-triples")
+    found.write.partitionBy("turn").parquet(folder, compression="zstd")
+    return docs.sparkSession.read.schema(found.schema).parquet(folder)
+
+
 def fit(triples: DataFrame, network: Network) -> Network:
-    """Train on a table (triple, n, turn) stored by turn: tasks improve copies of the network, which are averaged row by row.
+    """Train on the table of `count_triples`: tasks improve copies of the network, which are averaged row by row.
 
     All triples are read once. Each round reads other files, so that a task sees many triples for the copy it sends.
     """
     context = triples.sparkSession.sparkContext
     for turn in range(ROUNDS):
         shared = context.broadcast(network)
-        some = triples.where(F.col("turn") == turn).select("triple", "n")
+        some = triples.where(F.col("turn") == turn).select("triples", "n")
 
         def improved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = copy(shared.value)
@@ -253,8 +325,8 @@ def fit(triples: DataFrame, network: Network) -> Network:
             squares, weights = np.ones_like(own.rows), np.zeros(len(own.rows), np.float32)
             rng = np.random.default_rng(5)
 
-            for batch in batches:
-                triple, n = (batch.column(i).to_numpy() for i in (0, 1))
+            for packed in (row for batch in batches for row in zip(*batch.columns)):
+                triple, n = (np.frombuffer(x.as_buffer(), np.int64) for x in packed)
                 for part in np.array_split(rng.permutation(len(n)), -(-len(n) // TRIPLES_PER_STEP)):
                     before, target = np.divmod(triple[part], own.items)
                     own.learn(*np.divmod(before, own.items), target, n[part].astype(np.float32), rng, squares, weights)
@@ -306,22 +378,8 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     sizes = np.array([1, *(r.n + 1 for r in common[:own]), *(r.n + r.words + 1 for r in top)], float)
     sizes[0] += total[0] + total[1] - sizes[1:].sum() + len(top)
     known = context.broadcast(lexicon)
-    n_items = len(sizes)
-
-    def triples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in token_shards(batches, 0):
-            _, targets, starts = known.value.look_up(texts)
-            far, near = known.value.contexts(targets, starts)
-            codes, n = np.unique((far * n_items + near) * n_items + targets, return_counts=True)
-            yield pa.record_batch([pa.array(codes), pa.array(n)], names=["triple", "n"])
-
-    counted = docs.select(F.col(text).cast("string")).mapInArrow(triples, "triple long, n long")
-    counted = counted.groupBy("triple").agg(F.sum("n").alias("n"))
-    turn = F.pmod(F.xxhash64("triple"), F.lit(ROUNDS)).cast("int")
-    folder = new_run_dir(docs.sparkSession, "item-triples")
-    counted.withColumn("turn", turn).write.partitionBy("turn").parquet(folder, compression="zstd")
-    counted = docs.sparkSession.read.schema("triple long, n long, turn int").parquet(folder)
-    network = context.broadcast(fit(counted, Network(sizes)))
+    triples = count_triples(docs, known, len(sizes), int(total[0]), text)
+    network = context.broadcast(fit(triples, Network(sizes)))
     return LanguageModel(counts, known, network, np.log10(sizes), int(total[0]), int(total[1]))
 
 

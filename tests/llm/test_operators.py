@@ -293,6 +293,30 @@ def test_language_model_learns_what_follows_each_of_many_words(spark):
         assert row.score > 0.75 * row.base_score
 
 
+def test_common_words_choose_among_few_others():
+    sizes = 1e6 / np.arange(1, 10_001)
+    choices = np.zeros(len(sizes))
+    for tokens, rows, _ in neural_lm.Network(sizes).choices(np.arange(len(sizes))):
+        choices[tokens] += rows.stop - rows.start
+    assert np.average(choices, weights=sizes) < 150  # 100 classes of 100 words each would make it 200
+
+
+def test_item_triples_are_counted_in_packed_rows(docs, monkeypatch):
+    monkeypatch.setattr(neural_lm, "TOKENS_MERGED", 10)
+    words = sorted({t for _, text in ALL for t in neural_lm.tokens_of(text)})
+    lexicon = neural_lm.Lexicon({w: i for i, w in enumerate(words)}, np.arange(len(words)), np.zeros(len(words)), {})
+    expected = Counter()
+    for _, text in ALL:
+        tokens = [0, 0, *(words.index(t) for t in neural_lm.tokens_of(text))]  # the end is the smallest word
+        expected.update(zip(tokens, tokens[1:], tokens[2:]))
+    size = len(words)
+    known = docs.sparkSession.sparkContext.broadcast(lexicon)
+    rows = neural_lm.count_triples(docs, known, size, 100).collect()
+    found = [x for r in rows for x in zip(np.frombuffer(r.triples, np.int64).tolist(), np.frombuffer(r.n, np.int64).tolist())]
+    assert len(rows) <= 12 and {r.turn for r in rows} == set(range(neural_lm.ROUNDS))
+    assert sorted(found) == sorted(((a * size + b) * size + c, n) for (a, b, c), n in expected.items())
+
+
 def test_token_shards_are_bounded():
     batch = pa.record_batch([pa.array(["a b", None, "c", "d e f g", "h"])], names=["text"])
     shards = list(neural_lm.token_shards([batch], 0, shard_tokens=4))
